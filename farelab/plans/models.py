@@ -12,7 +12,7 @@ from farelab.ml import settings as cfg
 from farelab.ml.features import category_index_table, fit_feature_stages, vector_column
 from farelab.ml.metrics import regression_metrics
 from farelab.ml.scoring import score
-from farelab.ml.split import assign_split, uniform_draw
+from farelab.ml.split import uniform_draw
 from farelab.ml.training import (
     METRIC_COLUMNS,
     ModelPaths,
@@ -113,8 +113,9 @@ def per_product_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
-def _fare_questions(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
-    q = read_table(spark, data_dir, FARE_QUERIES).where(F.col("service") == service)
+def question_features(questions: DataFrame, service: str) -> DataFrame:
+    """A service's fare questions with the model's feature columns, taken by name."""
+    q = questions.where(F.col("service") == service)
     if service == "taxi":
         return q.select(
             "query_id",
@@ -133,6 +134,10 @@ def _fare_questions(spark: SparkSession, data_dir: str, service: str) -> DataFra
     return q.select("query_id", "name", "duration", "distance", "primetime", "hour", "minute")
 
 
+def _fare_questions(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
+    return question_features(read_table(spark, data_dir, FARE_QUERIES), service)
+
+
 def score_questions(
     spark: SparkSession, model: PipelineModel, questions: DataFrame, service: str
 ) -> DataFrame:
