@@ -23,6 +23,7 @@ maxIter. All models of a fold are scored in a single pass over that fold.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -136,9 +137,17 @@ def weight_rows(name: str, model: PipelineModel) -> list[tuple]:
 
 
 def train_fare_model(
-    spark: SparkSession, training: DataFrame, settings: ModelSettings, root: str
+    spark: SparkSession,
+    training: DataFrame,
+    settings: ModelSettings,
+    root: str,
+    parallelism: int = 5,
 ) -> DataFrame:
-    """Train one model into folder `root` and return its one-row metrics."""
+    """Train one model into folder `root` and return its one-row metrics.
+
+    The folds of the search are scored concurrently (`parallelism` threads
+    submitting Spark jobs), as CrossValidator does with its own setting.
+    """
     paths = ModelPaths(root)
     label = settings.label
     rows_in = training.select(settings.unit, *settings.features, label)
@@ -157,20 +166,31 @@ def train_fare_model(
         train = assembled.where(F.col("side") == "train")
         test = assembled.where(F.col("side") == "test")
 
-        per_fold: dict[float, list[float]] = {r: [] for r in settings.reg_params}
-        for k in range(settings.folds):
+        sizes = {(r["side"], r["fold"]): r["count"] for r in assembled.groupBy("side", "fold").count().collect()}
+        by_side = {
+            side: sum(n for (s, _), n in sizes.items() if s == side) for side in ("train", "test")
+        }
+        usable = [
+            k
+            for k in range(settings.folds)
+            if 0 < sizes.get(("train", k), 0) < by_side["train"]
+        ]
+
+        def score_fold(k: int) -> list[float | None]:
             fit_part = train.where(F.col("fold") != k)
-            held_out = train.where(F.col("fold") == k)
-            if fit_part.isEmpty() or held_out.isEmpty():
-                continue
-            scored = held_out
+            scored = train.where(F.col("fold") == k)
             columns = []
             for i, reg in enumerate(settings.reg_params):
-                fold_model = ridge(reg).fit(fit_part)
-                col = f"p{i}"
-                scored = fold_model.setPredictionCol(col).transform(scored)
-                columns.append(col)
-            for reg, rmse in zip(settings.reg_params, fold_rmse(scored, columns)):
+                scored = ridge(reg).fit(fit_part).setPredictionCol(f"p{i}").transform(scored)
+                columns.append(f"p{i}")
+            return fold_rmse(scored, columns)
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(usable) or 1))) as pool:
+            fold_scores = list(pool.map(score_fold, usable))
+
+        per_fold: dict[float, list[float]] = {r: [] for r in settings.reg_params}
+        for scores in fold_scores:
+            for reg, rmse in zip(settings.reg_params, scores):
                 if rmse is not None:
                     per_fold[reg].append(rmse)
 
@@ -184,8 +204,6 @@ def train_fare_model(
 
         regressor = ridge(best_reg, best_iter).fit(train)
         model = PipelineModel(stages=list(features.stages) + [regressor])
-        counts = assembled.groupBy("side").count().collect()
-        by_side = {r["side"]: r["count"] for r in counts}
         metrics = regression_metrics(regressor.transform(test)).first()
     finally:
         assembled.unpersist()

@@ -310,10 +310,16 @@ def quote_coverage_by_day(landed: DataFrame) -> DataFrame:
     )
 
 
-def distinct_requests_per_day(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct requests per service and day (HyperLogLog++ sketch)."""
+def distinct_requests_per_day(landed: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct requests per service and day.
+
+    A DataSketches HLL sketch per group (relative standard error about 0.8%
+    at lg_k = 14): each task ships one small sketch per group, so a day with
+    very many requests costs no more shuffle than a quiet one.
+    """
+    sketch = F.hll_sketch_agg(F.col("request_id"), lg_k)
     return landed.groupBy("provider", F.to_date("currentdate").alias("quote_date")).agg(
-        F.approx_count_distinct("request_id", rsd).alias("approx_requests")
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("approx_requests")
     )
 
 

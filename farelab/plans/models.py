@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,13 @@ def trained_paths(spark: SparkSession, data_dir: str, name: str) -> ModelPaths:
     )
 
 
+def trained_all(spark: SparkSession, data_dir: str, names=("taxi", "uber", "lyft")) -> dict[str, ModelPaths]:
+    """Saved pooled models by name; the missing ones are trained concurrently."""
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        paths = list(pool.map(lambda n: trained_paths(spark, data_dir, n), names))
+    return dict(zip(names, paths))
+
+
 def _train_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     paths = trained_paths(spark, data_dir, name)
     return spark.read.parquet(paths.metrics).select(*METRIC_COLUMNS)
@@ -75,7 +84,7 @@ def train_lyft_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation score of every grid setting of the three models."""
-    parts = [spark.read.parquet(trained_paths(spark, data_dir, n).cv) for n in ("taxi", "uber", "lyft")]
+    parts = [spark.read.parquet(p.cv) for p in trained_all(spark, data_dir).values()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -84,9 +93,7 @@ def cross_validate_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and named weights of the three saved models."""
-    parts = [
-        spark.read.parquet(trained_paths(spark, data_dir, n).weights) for n in ("taxi", "uber", "lyft")
-    ]
+    parts = [spark.read.parquet(p.weights) for p in trained_all(spark, data_dir).values()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -95,17 +102,22 @@ def fare_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_product_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model per product (uberX, UberBLACK, Lyft) without the product feature."""
-    results = None
-    for provider, product in PRODUCT_MODELS:
-        base = cfg.MODELS[provider]
-        settings = base.without_categories(f"{provider}_{product}")
-        root = model_root(spark, data_dir, f"product_{provider}_{product}")
 
-        def training(provider=provider, product=product):
+    def train_one(item):
+        provider, product = item
+        settings = cfg.MODELS[provider].without_categories(f"{provider}_{product}")
+
+        def training():
             rows = TRAINING_SETS[provider](spark, data_dir)
             return rows.where(F.col("name") == product).drop("name")
 
-        paths = ensure_trained(spark, training, settings, root)
+        root = model_root(spark, data_dir, f"product_{provider}_{product}")
+        return ensure_trained(spark, training, settings, root)
+
+    with ThreadPoolExecutor(max_workers=len(PRODUCT_MODELS)) as pool:
+        all_paths = list(pool.map(train_one, PRODUCT_MODELS))
+    results = None
+    for (provider, product), paths in zip(PRODUCT_MODELS, all_paths):
         part = spark.read.parquet(paths.metrics).select(
             F.lit(provider).alias("provider"), F.lit(product).alias("product"), *METRIC_COLUMNS[1:]
         )

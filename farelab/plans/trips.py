@@ -131,11 +131,26 @@ def trip_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(spark.table(name))
 
 
-def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_estimate(c: F.Column, kind: str, lg_k: int = 14) -> F.Column:
+    """Estimated distinct non-null values of a column (DataSketches HLL sketch).
+
+    With lg_k = 14 the relative standard error is about 0.8%. The sketch
+    buffer is a compact object updated in constant time per row, and the
+    per-task sketches merge into one, so the shuffle is a few KB per task
+    whatever the table size. Doubles are counted by their text form, with
+    NaN as one value and -0.0 equal to 0.0.
+    """
+    if kind in ("double", "float"):
+        c = (c + F.lit(0.0)).cast("string")
+    elif kind not in ("bigint", "int", "string"):
+        c = c.cast("string")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
     """Row count, nulls, distinct values, range and text length of every column.
 
-    One aggregation pass; distinct counts use a HyperLogLog++ sketch with
-    relative standard deviation `rsd`.
+    One aggregation pass over the table; distinct counts are sketch estimates.
     """
     numeric = ("bigint", "int", "double", "float", "smallint", "tinyint")
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -145,7 +160,7 @@ def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         kind = f.dataType.simpleString()
         aggs += [
             F.count_if(c.isNull()).alias(f"nulls{i}"),
-            F.approx_count_distinct(c, rsd).alias(f"distinct{i}"),
+            distinct_estimate(c, kind).alias(f"distinct{i}"),
         ]
         if kind in numeric:
             aggs += [F.min(c.cast("double")).alias(f"min{i}"), F.max(c.cast("double")).alias(f"max{i}")]
