@@ -1,19 +1,20 @@
 """Taxi trip operators: curation, validity, sampling, previews and reports.
 
 All operators take and return DataFrames and never collect rows, so they
-compose into one Catalyst plan. Per-hour caps are window ranks with a bound,
-which Spark plans as a partial per-partition top-k before the shuffle
-(WindowGroupLimit); a hot pickup hour therefore ships at most `cap` rows per
-map task instead of all of its rows.
+compose into one Catalyst plan. Per-hour caps are bounded window ranks,
+which Spark plans as a partial per-task top-k before each shuffle
+(WindowGroupLimit), taken in two rounds so that even a pickup hour holding
+a large share of all trips never piles up in one task (see `topk`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelab.functions.times import days_between, hour_bucket, parse_wallclock, to_wallclock
 from farelab.operators.stats import describe_columns
+from farelab.operators.topk import first_n_per_group
 
 # Curated trip layout, in table order.
 CURATED_COLUMNS = [
@@ -121,14 +122,13 @@ def hourly_sample(
     ranking, so it decides which trips compete for an hour's places.
     """
     in_range = time_range(curated, lo, hi)
-    w = Window.partitionBy(hour_bucket("journey_start_time")).orderBy(
-        "journey_start_time", "trip_id"
-    )
-    return (
-        in_range.withColumn("_place", F.row_number().over(w))
-        .where(F.col("_place") <= cap)
-        .select(*CURATED_COLUMNS)
-    )
+    return first_n_per_group(
+        in_range,
+        hour_bucket("journey_start_time"),
+        ["journey_start_time", "trip_id"],
+        cap,
+        place="_place",
+    ).select(*CURATED_COLUMNS)
 
 
 def hourly_preview(raw: DataFrame, n: int = PREVIEW_CAP) -> DataFrame:
@@ -142,12 +142,9 @@ def hourly_preview(raw: DataFrame, n: int = PREVIEW_CAP) -> DataFrame:
         "tpep_pickup_datetime",
         parse_wallclock("tpep_pickup_datetime").alias("_pickup"),
     ).withColumn("pickup_hour", hour_bucket("_pickup"))
-    w = Window.partitionBy("pickup_hour").orderBy("_pickup", "trip_id", "tpep_pickup_datetime")
-    return (
-        parsed.withColumn("place", F.row_number().over(w))
-        .where(F.col("place") <= n)
-        .select("pickup_hour", "place", "trip_id", "vendorid", "tpep_pickup_datetime")
-    )
+    return first_n_per_group(
+        parsed, F.col("pickup_hour"), ["_pickup", "trip_id", "tpep_pickup_datetime"], n
+    ).select("pickup_hour", "place", "trip_id", "vendorid", "tpep_pickup_datetime")
 
 
 TRAINING_COLUMNS = [
