@@ -35,8 +35,14 @@ def fetch_quotes(
     attempts: int = 4,
     min_interval: float | None = None,
     refresh: Callable[[str], None] | None = None,
+    context: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per routed request: attempts used, last status, body and error."""
+    """One row per routed request: attempts used, last status, body and error.
+
+    `params` holds request_id, the four coordinates and any `context`
+    columns of `routed` (for example an idempotency key).
+    """
+    passed = ["request_id", *PARAM_COLUMNS, *context]
 
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_call = [0.0]
@@ -52,7 +58,7 @@ def fetch_quotes(
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                params = {c: getattr(row, c) for c in PARAM_COLUMNS}
+                params = {c: getattr(row, c) for c in passed}
                 status, body, error, used = None, None, None, 0
                 for used in range(1, attempts + 1):
                     try:
@@ -70,6 +76,6 @@ def fetch_quotes(
                 out, columns=["request_id", "provider", "attempts", "status", "body", "error"]
             ).astype({"attempts": "int32", "status": "Int32"})
 
-    return routed.select("request_id", "provider", *PARAM_COLUMNS).mapInPandas(
+    return routed.select("request_id", "provider", *PARAM_COLUMNS, *context).mapInPandas(
         call_all, RESULT_SCHEMA
     )

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelab.sources.workspace import ensure_checkpoint_dir
+
 
 def with_positions(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
     """Add a 1-based position in the global order given by `order`.
@@ -20,6 +22,7 @@ def with_positions(df: DataFrame, order: list[Column | str], name: str = "positi
     Returns a checkpointed DataFrame whose partitions are in position order,
     so writing it produces files that read back in that order.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_df = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -13,37 +13,7 @@ from pyspark.sql import functions as F
 
 from farelab.functions.prices import cents_midpoint, estimate_midpoint, leading_int
 from farelab.functions.times import parse_quote_time
-
-UBER_COLUMNS = [
-    "request_id",
-    "localizeddisplayname",
-    "highestimate",
-    "lowestimate",
-    "minimumfare",
-    "duration",
-    "displayname",
-    "productid",
-    "surge_multiplier",
-    "currencycode",
-    "distance",
-    "currentdate",
-    "src_file",
-]
-
-LYFT_COLUMNS = [
-    "request_id",
-    "ridetype",
-    "displayname",
-    "currency",
-    "mincostcent",
-    "maxcostcent",
-    "journeyduration",
-    "distancemiles",
-    "primetimeconfirmationtoken",
-    "primetimepercentage",
-    "currentdate",
-    "src_file",
-]
+from farelab.sources.tables import LYFT_COLUMNS, UBER_COLUMNS
 
 
 def scan_uber_quotes(raw: DataFrame) -> DataFrame:
@@ -360,3 +330,19 @@ def uber_product_catalog(uber_raw: DataFrame) -> DataFrame:
         F.min(t).alias("first_seen"),
         F.max(t).alias("last_seen"),
     )
+
+
+def provider_price_gap(offers: DataFrame) -> DataFrame:
+    """Cheapest Uber and cheapest Lyft cost of every request quoted by both.
+
+    One grouped pass with conditional minimums: no self-join, and partial
+    aggregation collapses each request's quotes before the shuffle.
+    """
+    priced = offers.where(F.col("request_id").isNotNull() & F.col("cost").isNotNull())
+    per_request = priced.groupBy("request_id").agg(
+        F.min(F.when(F.col("provider") == "uber", F.col("cost"))).alias("uber_cost"),
+        F.min(F.when(F.col("provider") == "lyft", F.col("cost"))).alias("lyft_cost"),
+    )
+    return per_request.where(
+        F.col("uber_cost").isNotNull() & F.col("lyft_cost").isNotNull()
+    ).withColumn("gap", F.col("uber_cost") - F.col("lyft_cost"))

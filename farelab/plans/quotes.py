@@ -126,3 +126,8 @@ def orphan_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def uber_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Uber product id with its names, quote count and the time span seen."""
     return ops.uber_product_catalog(uber_raw(spark, data_dir))
+
+
+def provider_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request quoted by both services: cheapest Uber cost, cheapest Lyft cost, gap."""
+    return ops.provider_price_gap(quote_offers(spark, data_dir))

@@ -15,6 +15,38 @@ UBER_QUOTES = "uber_quotes"
 LYFT_QUOTES = "lyft_quotes"
 FARE_QUERIES = "fare_queries"
 
+# Columns of the landed quote tables, in table order.
+UBER_COLUMNS = [
+    "request_id",
+    "localizeddisplayname",
+    "highestimate",
+    "lowestimate",
+    "minimumfare",
+    "duration",
+    "displayname",
+    "productid",
+    "surge_multiplier",
+    "currencycode",
+    "distance",
+    "currentdate",
+    "src_file",
+]
+
+LYFT_COLUMNS = [
+    "request_id",
+    "ridetype",
+    "displayname",
+    "currency",
+    "mincostcent",
+    "maxcostcent",
+    "journeyduration",
+    "distancemiles",
+    "primetimeconfirmationtoken",
+    "primetimepercentage",
+    "currentdate",
+    "src_file",
+]
+
 TABLES = (TAXI_TRIPS, TRIP_REQUESTS, QUOTE_RESPONSES, UBER_QUOTES, LYFT_QUOTES, FARE_QUERIES)
 
 
