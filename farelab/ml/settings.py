@@ -75,4 +75,14 @@ LYFT = ModelSettings(
     test_fraction=0.10,
 )
 
+# The Lyft model with the second of the collection time as one more feature.
+LYFT_WITH_SECOND = ModelSettings(
+    name="lyft_with_second",
+    numeric=("duration", "distance", "primetime", "hour", "minute", "second"),
+    categorical=("name",),
+    label="cost",
+    unit="request_id",
+    test_fraction=0.10,
+)
+
 MODELS = {s.name: s for s in (TAXI, UBER, LYFT)}

@@ -144,8 +144,13 @@ def uber_training_set(scanned: DataFrame, strict: bool = False) -> DataFrame:
     return rows.na.drop(subset=UBER_TRAINING_COLUMNS[1:])
 
 
-def lyft_training_set(scanned: DataFrame) -> DataFrame:
-    """Feature and label rows of the Lyft model; every ride type is kept."""
+def lyft_training_set(scanned: DataFrame, include_second: bool = False) -> DataFrame:
+    """Feature and label rows of the Lyft model; every ride type is kept.
+
+    The second of the collection time is not a feature unless
+    `include_second` is set (see `LYFT_WITH_SECOND` in the model settings).
+    """
+    extra = ["second"] if include_second else []
     rows = scanned.select(
         "request_id",
         F.col("displayname").alias("name"),
@@ -154,9 +159,10 @@ def lyft_training_set(scanned: DataFrame) -> DataFrame:
         "primetime",
         "hour",
         "minute",
+        *extra,
         "cost",
     )
-    return rows.na.drop(subset=LYFT_TRAINING_COLUMNS[1:])
+    return rows.na.drop(subset=[c for c in rows.columns if c != "request_id"])
 
 
 def quote_offers(uber_raw: DataFrame, lyft_raw: DataFrame) -> DataFrame:

@@ -146,6 +146,24 @@ def question_features(questions: DataFrame, service: str) -> DataFrame:
     return q.select("query_id", "name", "duration", "distance", "primetime", "hour", "minute")
 
 
+# Typed fields of a fare question per service, in the order callers list them.
+QUESTION_SCHEMAS = {
+    "taxi": "query_id bigint, distance double, duration int, store_and_fwd_flag string, "
+    "ratecodeid double, hour int, minute int, second int",
+    "uber": "query_id bigint, duration int, name string, surge_multiplier float, distance double, "
+    "hour int, minute int, second int",
+    "lyft": "query_id bigint, name string, duration int, distance double, primetime float, "
+    "hour int, minute int, second int",
+}
+
+
+def questions_frame(spark: SparkSession, rows: list[tuple], service: str) -> DataFrame:
+    """A few typed fare questions (tuples in the service's field order) as a DataFrame
+    ready for `score_questions`; fields are bound by name afterwards."""
+    df = spark.createDataFrame(rows, QUESTION_SCHEMAS[service]).withColumn("service", F.lit(service))
+    return question_features(df, service)
+
+
 def _fare_questions(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     return question_features(read_table(spark, data_dir, FARE_QUERIES), service)
 

@@ -47,3 +47,26 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def insert_rows(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+    """Append `df` to table `name` by column position, creating the table first.
+
+    A rerun appends again; for re-runnable loads prefer `materialize`
+    (overwrite) or `farelab.operators.merge.merge_by_key` (keyed upsert).
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        writer = df.limit(0).write.format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(name)
+    df.write.insertInto(name)
+
+
+def query_rows(spark: SparkSession, sql: str) -> DataFrame:
+    """Rows of a SQL query over named tables, without rows holding a null or NaN.
+
+    The way training rows are pulled from curated tables with plain SQL.
+    """
+    return spark.sql(sql).na.drop()

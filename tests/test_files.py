@@ -48,3 +48,30 @@ def test_both_lyft_layouts_give_the_same_rows(spark, tmp_path):
     assert rows[2]["currentdate"] == dt.datetime(2016, 4, 19, 0, 23, 21)
     assert rows[3]["primetimeconfirmationtoken"] is None and rows[3]["displayname"] == "Lyft Plus "
     assert rows[3]["maxcostcent"] == 1807
+
+
+def test_insert_rows_appends_by_position(spark):
+    from farelab.sources.catalog import insert_rows, query_rows
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS farelab_test")
+    name = "farelab_test.appended"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    df = spark.createDataFrame([(1, 2.0), (2, None)], "k bigint, v double")
+    insert_rows(df, name)
+    insert_rows(df.select("k", "v"), name)
+    assert spark.table(name).count() == 4
+    assert query_rows(spark, f"SELECT k, v FROM {name}").count() == 2
+
+
+def test_crlf_line_ends(spark, tmp_path):
+    out = tmp_path / "crlf"
+    write_csv(spark.createDataFrame([(1, "a")], "k int, s string").coalesce(1), str(out), line_sep="\r\n")
+    data = b"".join(p.read_bytes() for p in out.glob("part-*.csv"))
+    assert data == b"k,s\r\n1,a\r\n"
+
+
+def test_questions_frame_binds_time_parts_by_name(spark):
+    from farelab.plans.models import questions_frame
+
+    q = questions_frame(spark, [(1, 600, "uberX", 1.2, 10.6, 10, 2, 33)], "uber").first()
+    assert (q["hour"], q["minute"], q["second"]) == (10, 2, 33)
