@@ -9,6 +9,8 @@ a large share of all trips never piles up in one task (see `topk`).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,6 +114,30 @@ def time_range(curated: DataFrame, lo=SAMPLE_START, hi=SAMPLE_END) -> DataFrame:
     return curated.where((t >= to_wallclock(lo)) & (t <= to_wallclock(hi)))
 
 
+def pickup_text_window(raw: DataFrame, lo=SAMPLE_START, hi=SAMPLE_END) -> DataFrame:
+    """Cheap pre-filter of raw trips on the pickup text, before any parsing.
+
+    Keeps every row whose pickup can parse to an instant in [lo, hi]: a
+    parsable text is, after trimming, `yyyy-MM-dd HH:mm:ss[.f]`, and such
+    fixed-width texts sort like the instants they name, so it lies between
+    lo's second and the second after hi; texts with leading spaces sort
+    below '0' and are kept for the exact test. The comparisons are plain
+    string ranges, which Parquet scans accept as pushed filters, and the
+    expensive parse then runs only on rows that may qualify.
+    """
+    lo_ts, hi_ts = _as_datetime(lo), _as_datetime(hi)
+    lo_text = lo_ts.strftime("%Y-%m-%d %H:%M:%S")
+    hi_next = (hi_ts.replace(microsecond=0) + _dt.timedelta(seconds=1)).strftime("%Y-%m-%d %H:%M:%S")
+    text = F.col("tpep_pickup_datetime")
+    return raw.where(((text >= lo_text) & (text < hi_next)) | (text < "0"))
+
+
+def _as_datetime(value) -> _dt.datetime:
+    if isinstance(value, _dt.datetime):
+        return value
+    return _dt.datetime.fromisoformat(str(value))
+
+
 def hourly_sample(
     curated: DataFrame, lo=SAMPLE_START, hi=SAMPLE_END, cap: int = SAMPLE_CAP
 ) -> DataFrame:

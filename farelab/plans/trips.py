@@ -42,7 +42,8 @@ def trip_time_range(
     spark: SparkSession, data_dir: str, lo=ops.SAMPLE_START, hi=ops.SAMPLE_END
 ) -> DataFrame:
     """Curated trips starting in [lo, hi]."""
-    return ops.time_range(curated_trips(spark, data_dir), lo, hi)
+    raw = ops.pickup_text_window(raw_trips(spark, data_dir), lo, hi)
+    return ops.time_range(ops.curate_trips(raw), lo, hi)
 
 
 def hourly_trip_preview(spark: SparkSession, data_dir: str, n: int = ops.PREVIEW_CAP) -> DataFrame:
@@ -54,7 +55,8 @@ def hourly_sample(
     spark: SparkSession, data_dir: str, lo=ops.SAMPLE_START, hi=ops.SAMPLE_END, cap=ops.SAMPLE_CAP
 ) -> DataFrame:
     """The capped one-day sample, computed from the raw trips (lazy)."""
-    return ops.hourly_sample(curated_trips(spark, data_dir), lo, hi, cap)
+    raw = ops.pickup_text_window(raw_trips(spark, data_dir), lo, hi)
+    return ops.hourly_sample(ops.curate_trips(raw), lo, hi, cap)
 
 
 def curate_hourly_trip_sample(
@@ -70,7 +72,8 @@ def curate_hourly_trip_sample(
     raw_name = catalog.register_external_table(
         spark, catalog.table_name(TAXI_TRIPS, tag), table_path(data_dir, TAXI_TRIPS)
     )
-    sample = ops.hourly_sample(ops.curate_trips(spark.table(raw_name)), lo, hi, cap)
+    raw = ops.pickup_text_window(spark.table(raw_name), lo, hi)
+    sample = ops.hourly_sample(ops.curate_trips(raw), lo, hi, cap)
     out = f"{work_dir(spark, data_dir)}/curated_sample"
     dated = sample.withColumn("pickup_date", F.to_date("journey_start_time"))
     written = catalog.materialize(dated.repartition("pickup_date"), out, ["pickup_date"])

@@ -108,3 +108,14 @@ def test_quality_counts_cover_every_rule(spark):
         "distance_out_of_range": 0, "zero_start_latitude": 0, "fare_not_above_1": 1,
         "outside_month": 1, "repeated_copy": 1, "valid": 3,
     }
+
+
+def test_pickup_text_window_keeps_every_row_that_can_qualify(spark):
+    texts = ["2015-01-01 00:00:00", "  2015-01-01 05:00:00", "2015-01-02 00:00:00.000", "2015-01-02 00:00:00 ",
+             "2015-01-02 00:00:01", "2014-12-31 23:59:59.999", "n/a", None, "2015-01-01 12:00:00.5"]
+    raw = trips(spark, *[dict(trip_id=i, tpep_pickup_datetime=t) for i, t in enumerate(texts)])
+    exact = {r[0] for r in ops.time_range(ops.curate_trips(raw)).select("trip_id").collect()}
+    pre = ops.time_range(ops.curate_trips(ops.pickup_text_window(raw))).select("trip_id")
+    assert {r[0] for r in pre.collect()} == exact == {0, 1, 2, 3, 8}
+    plan = ops.pickup_text_window(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert "tpep_pickup_datetime" in plan
