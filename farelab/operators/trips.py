@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelab.functions.times import days_between, hour_bucket, parse_wallclock, to_wallclock
-from farelab.operators.stats import describe_columns
 from farelab.operators.topk import first_n_per_group
 
 # Curated trip layout, in table order.

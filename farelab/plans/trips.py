@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelab.operators import trips as ops
 from farelab.operators.merge import merge_by_key
 from farelab.operators.ordering import with_positions
+from farelab.operators.stats import describe_columns
 from farelab.sources import catalog
 from farelab.sources.files import write_csv
 from farelab.sources.tables import TAXI_TRIPS, read_table, table_path
@@ -88,7 +89,7 @@ def taxi_training_set(spark: SparkSession, data_dir: str, limit: int | None = op
 
 def describe_taxi_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, stddev, min and max of each numeric column of the taxi training set."""
-    return ops.describe_columns(taxi_training_set(spark, data_dir), TRAINING_DESCRIBED)
+    return describe_columns(taxi_training_set(spark, data_dir), TRAINING_DESCRIBED)
 
 
 def late_trip_rows(spark: SparkSession, data_dir: str, month_start=ops.SAMPLE_START) -> DataFrame:
