@@ -11,8 +11,8 @@ Flow for one model:
    held-out folds; the winner is refitted on the whole training part and
    evaluated on the test part.
 4. Settings, scores, weights and metrics are written; the model (encoders,
-   feature order and regressor) is saved last as one PipelineModel, so a
-   saved model means a finished run.
+   feature order and regressor) is saved as one PipelineModel, and a
+   `_READY` marker written last tells a finished run from an interrupted one.
 
 The regressor is ridge least squares solved by Spark's normal-equation
 solver (L2 only, intercept, standardization). That solver is exact and
@@ -37,7 +37,7 @@ from farelab.ml.features import feature_names, fit_feature_stages
 from farelab.ml.metrics import fold_rmse, regression_metrics
 from farelab.ml.settings import ModelSettings
 from farelab.ml.split import assign_split
-from farelab.sources.workspace import path_exists
+from farelab.sources.workspace import glob_paths, run_id, touch
 
 CV_SCHEMA = T.StructType(
     [
@@ -95,6 +95,10 @@ class ModelPaths:
     def metrics(self) -> str:
         return f"{self.root}/metrics"
 
+    @property
+    def ready(self) -> str:
+        return f"{self.root}/_READY"
+
 
 def ridge(reg_param: float, max_iter: int = 100) -> LinearRegression:
     """Least squares with an L2 penalty, intercept and standardized features."""
@@ -153,7 +157,7 @@ def train_fare_model(
     rows_in = training.select(settings.unit, *settings.features, label)
     assign_split(
         rows_in, settings.unit, settings.test_fraction, settings.seed, settings.folds
-    ).write.mode("overwrite").parquet(paths.assignment)
+    ).write.parquet(paths.assignment)
     rows = spark.read.parquet(paths.assignment)
 
     features = fit_feature_stages(rows, settings)
@@ -208,10 +212,10 @@ def train_fare_model(
     finally:
         assembled.unpersist()
 
-    spark.createDataFrame(cv_rows, CV_SCHEMA).coalesce(1).write.mode("overwrite").parquet(paths.cv)
-    spark.createDataFrame(weight_rows(settings.name, model), WEIGHT_SCHEMA).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(paths.weights)
+    spark.createDataFrame(cv_rows, CV_SCHEMA).coalesce(1).write.parquet(paths.cv)
+    spark.createDataFrame(weight_rows(settings.name, model), WEIGHT_SCHEMA).coalesce(1).write.parquet(
+        paths.weights
+    )
     metric_row = [
         (
             settings.name,
@@ -229,21 +233,32 @@ def train_fare_model(
         "model string, reg_param double, max_iter int, train_rows bigint, test_rows bigint, "
         "r2 double, explained_variance double, mae double, rmse double"
     )
-    spark.createDataFrame(metric_row, metric_schema).coalesce(1).write.mode("overwrite").parquet(
-        paths.metrics
-    )
-    model.write().overwrite().save(paths.model)
+    spark.createDataFrame(metric_row, metric_schema).coalesce(1).write.parquet(paths.metrics)
+    model.write().save(paths.model)
+    touch(spark, paths.ready)
     return spark.read.parquet(paths.metrics)
 
 
+def finished_attempt(spark: SparkSession, root: str) -> ModelPaths | None:
+    """The earliest training attempt under `root` that finished, if any."""
+    done = glob_paths(spark, f"{root}/attempt-*/_READY")
+    return ModelPaths(done[0].rsplit("/", 1)[0]) if done else None
+
+
 def ensure_trained(
     spark: SparkSession, training_fn, settings: ModelSettings, root: str
 ) -> ModelPaths:
-    """Train into `root` only when no saved model is there yet."""
-    paths = ModelPaths(root)
-    if not path_exists(spark, paths.model):
-        train_fare_model(spark, training_fn(), settings, root)
-    return paths
+    """The saved model under `root`, training it first only when none finished.
+
+    Each training run writes a new attempt folder and marks it `_READY` last;
+    an interrupted attempt is never read and never deleted. When two runs
+    race, both end up using the earliest finished attempt.
+    """
+    found = finished_attempt(spark, root)
+    if found is None:
+        train_fare_model(spark, training_fn(), settings, f"{root}/attempt-{run_id()}")
+        found = finished_attempt(spark, root)
+    return found
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

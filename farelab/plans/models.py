@@ -178,9 +178,9 @@ def _predict_job(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     paths = trained_paths(spark, data_dir, service)
     model = load_model(spark, paths.model)
     scored = score_questions(spark, model, _fare_questions(spark, data_dir, service), service)
-    root = f"{work_dir(spark, data_dir)}/predictions/{service}"
+    root = fresh_dir(spark, data_dir, f"predictions-{service}")
     result = materialize(scored, f"{root}/scored")
-    result.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{root}/quarantine")
+    result.where(F.col("status") != "ok").write.parquet(f"{root}/quarantine")
     return result.select("query_id", "prediction", "status")
 
 

@@ -16,7 +16,7 @@ from farelab.sources.tables import (
     UBER_QUOTES,
     read_table,
 )
-from farelab.sources.workspace import work_dir
+from farelab.sources.workspace import fresh_dir
 
 DEFAULT_AS_OF = "2016-04-18 12:00:00"
 
@@ -35,12 +35,9 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed requests with a send status; requests that cannot be sent are quarantined."""
-    parsed = materialize(
-        parsed_requests(spark, data_dir), f"{work_dir(spark, data_dir)}/requests/parsed"
-    )
-    parsed.where(F.col("status") != "ok").write.mode("overwrite").parquet(
-        f"{work_dir(spark, data_dir)}/quarantine/requests"
-    )
+    run = fresh_dir(spark, data_dir, "parsed-requests")
+    parsed = materialize(parsed_requests(spark, data_dir), f"{run}/parsed")
+    parsed.where(F.col("status") != "ok").write.parquet(f"{run}/quarantine")
     return parsed
 
 
@@ -87,7 +84,7 @@ def _collect(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
     collection date; quarantines invalid requests and unreadable bodies with
     a reason; and lists the valid requests left without an answer.
     """
-    root = f"{work_dir(spark, data_dir)}/collected/{provider}"
+    root = fresh_dir(spark, data_dir, f"collected-{provider}")
     parsed = parsed_requests(spark, data_dir)
     valid = req.valid_requests(parsed)
     raw = responses(spark, data_dir).where(F.col("provider") == provider)
@@ -100,11 +97,11 @@ def _collect(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
         "request_id", F.lit(None).cast("bigint").alias("response_id"), F.col("status").alias("reason")
     )
     bad_bodies = resp.rejected_responses(raw).select("request_id", "response_id", "reason")
-    bad_requests.unionByName(bad_bodies).write.mode("overwrite").parquet(f"{root}/quarantine")
+    bad_requests.unionByName(bad_bodies).write.parquet(f"{root}/quarantine")
     routed = req.route_requests(valid, [provider])
-    routed.join(chosen.select("request_id", "provider"), ["request_id", "provider"], "left_anti").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/unanswered")
+    routed.join(
+        chosen.select("request_id", "provider"), ["request_id", "provider"], "left_anti"
+    ).write.parquet(f"{root}/unanswered")
     return quotes
 
 

@@ -12,7 +12,7 @@ from farelab.operators.stats import describe_columns
 from farelab.sources import catalog
 from farelab.sources.files import write_csv
 from farelab.sources.tables import TAXI_TRIPS, read_table, table_path
-from farelab.sources.workspace import dataset_tag, work_dir
+from farelab.sources.workspace import dataset_tag, fresh_dir, work_dir
 
 TRAINING_DESCRIBED = [
     "trip_distance",
@@ -75,7 +75,7 @@ def curate_hourly_trip_sample(
     )
     raw = ops.pickup_text_window(spark.table(raw_name), lo, hi)
     sample = ops.hourly_sample(ops.curate_trips(raw), lo, hi, cap)
-    out = f"{work_dir(spark, data_dir)}/curated_sample"
+    out = fresh_dir(spark, data_dir, "curated-sample")
     dated = sample.withColumn("pickup_date", F.to_date("journey_start_time"))
     written = catalog.materialize(dated.repartition("pickup_date"), out, ["pickup_date"])
     catalog.register_external_table(spark, catalog.table_name("curated_sample", tag), out)
@@ -105,8 +105,8 @@ def trip_quality_report(
 ) -> DataFrame:
     """Rows flagged by each quality rule; failing rows are quarantined with their rules."""
     curated = curated_trips(spark, data_dir)
-    out = f"{work_dir(spark, data_dir)}/quarantine/trips"
-    ops.quarantined_trips(curated, month_start, month_end).write.mode("overwrite").parquet(out)
+    out = fresh_dir(spark, data_dir, "trip-quarantine")
+    ops.quarantined_trips(curated, month_start, month_end).write.parquet(out)
     return ops.trip_quality_counts(curated, month_start, month_end)
 
 
@@ -227,6 +227,6 @@ def export_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.col("journey_start_time").asc_nulls_last(), "trip_id"] + rest
     positioned = with_positions(sample, order)
     text_time = F.substring(F.col("journey_start_time").cast("string"), 1, 19)
-    out = f"{work_dir(spark, data_dir)}/exports/trip_requests"
+    out = fresh_dir(spark, data_dir, "trip-requests-export")
     write_csv(positioned.select(*ops.CURATED_COLUMNS).withColumn("journey_start_time", text_time), out)
     return positioned.withColumn("journey_start_time", text_time).select(*EXPORT_COLUMNS)

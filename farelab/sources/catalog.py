@@ -37,12 +37,13 @@ def analyze_table(spark: SparkSession, name: str) -> None:
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write `df` as Parquet at `path` and read it back.
+    """Write `df` as Parquet at the new path `path` and read it back.
 
     Later steps then read finished files instead of recomputing the plan, and
-    a lost executor costs a re-read, not a re-run of everything upstream.
+    a lost executor costs a re-read, not a re-run of everything upstream. The
+    path must not exist yet: nothing is overwritten.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -52,8 +53,8 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def insert_rows(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
     """Append `df` to table `name` by column position, creating the table first.
 
-    A rerun appends again; for re-runnable loads prefer `materialize`
-    (overwrite) or `farelab.operators.merge.merge_by_key` (keyed upsert).
+    A rerun appends again; for re-runnable loads prefer a new folder per run
+    (`materialize`) or `farelab.operators.merge.merge_by_key` (keyed upsert).
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):

@@ -3,13 +3,15 @@
 The root is the shared folder named by `spark.checkpoint.dir`; when a session
 has none, it falls back to a folder inside the session's warehouse. Each data
 folder gets its own sub-folder, so models trained on one dataset are never
-used for another.
+used for another. Jobs write each run's output into a new folder and never
+delete what an earlier run wrote.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,8 +48,32 @@ def work_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def fresh_dir(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """A new, unused folder for one run's scratch output."""
-    return f"{work_dir(spark, data_dir)}/runs/{kind}-{uuid.uuid4().hex[:12]}"
+    """A new, unused folder for one run's output; earlier runs' folders are kept."""
+    return f"{work_dir(spark, data_dir)}/runs/{kind}/{run_id()}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern on the file system Spark writes to, sorted."""
+    fs, hpath = _fs(spark, pattern)
+    found = fs.globStatus(hpath)
+    return sorted(str(s.getPath().toString()) for s in (found or []))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (it must not exist yet)."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, False).close()
+
+
+def run_id() -> str:
+    """A new id that sorts by start time."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

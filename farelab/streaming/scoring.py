@@ -1,7 +1,7 @@
 """Scoring fare questions as they arrive, with the three saved models.
 
 The models are loaded once before the stream starts and applied to every
-batch; nothing is retrained per batch.
+batch as stateless transforms; nothing is retrained per batch.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelab.streaming.runner import read_batches, run_until_caught_up, write_batch
+from farelab.streaming.runner import append_until_caught_up, read_table
 
 SCORED_SCHEMA = T.StructType(
     [
@@ -19,13 +19,12 @@ SCORED_SCHEMA = T.StructType(
         T.StructField("service", T.StringType()),
         T.StructField("prediction", T.DoubleType()),
         T.StructField("status", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
 def score_batch(questions: DataFrame, models: dict[str, PipelineModel], prepare, score) -> DataFrame:
-    """Score one batch of fare questions; unknown services are marked, not dropped.
+    """Score fare questions (a batch or a stream); unknown services are marked, not dropped.
 
     `prepare(questions, service)` selects a service's feature columns and
     `score(model, rows, service)` returns query_id, prediction and status.
@@ -57,9 +56,6 @@ def score_question_stream(
 ) -> DataFrame:
     """Score the available questions into `root` and return every scored row."""
     table = f"{root}/scored"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(score_batch(batch, models, prepare, score), table, batch_id)
-
-    run_until_caught_up(questions_stream, handle, f"{root}/checkpoint")
-    return read_batches(spark, table, SCORED_SCHEMA)
+    scored = score_batch(questions_stream, models, prepare, score)
+    append_until_caught_up(scored, table, f"{root}/checkpoint")
+    return read_table(spark, table, SCORED_SCHEMA)

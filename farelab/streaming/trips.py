@@ -1,10 +1,9 @@
 """Running trip counts per pickup hour from a stream of delivered trip files.
 
-Late rows must still count, so no watermark drops anything. Each batch
-stores its per-(hour, trip) row counts; the result sums rows and counts
-distinct trips per hour over everything stored. The stored partials are a
-table on shared storage, not operator state in executor memory, so their
-size is no limit, and a replayed batch replaces its own partials.
+Late rows must still count, so no watermark drops anything. The stream
+appends each delivered row's (pickup hour, trip_id); the counts per hour are
+aggregated from that table when read. The appended table lives on shared
+storage rather than in operator state, so its size is no limit.
 """
 
 from __future__ import annotations
@@ -14,44 +13,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelab.functions.times import hour_bucket, parse_wallclock
-from farelab.streaming.runner import read_batches, run_until_caught_up, write_batch
+from farelab.streaming.runner import append_until_caught_up, read_table
 
-PARTIAL_SCHEMA = T.StructType(
+PICKUP_SCHEMA = T.StructType(
     [
         T.StructField("pickup_hour", T.TimestampNTZType()),
         T.StructField("trip_id", T.LongType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
-def hourly_partials(trips: DataFrame) -> DataFrame:
-    """Rows per (pickup hour, trip) of one batch; unparsable pickups left out."""
+def pickup_rows(trips: DataFrame) -> DataFrame:
+    """(pickup hour, trip_id) of every delivered row; unparsable pickups left out."""
     hour = hour_bucket(parse_wallclock("tpep_pickup_datetime"))
-    return (
-        trips.select(hour.alias("pickup_hour"), "trip_id")
-        .where(F.col("pickup_hour").isNotNull())
-        .groupBy("pickup_hour", "trip_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    return trips.select(hour.alias("pickup_hour"), "trip_id").where(
+        F.col("pickup_hour").isNotNull()
     )
 
 
-def hourly_counts(partials: DataFrame) -> DataFrame:
+def hourly_counts(rows: DataFrame) -> DataFrame:
     """Rows (copies included) and distinct trips per pickup hour."""
-    per_trip = partials.groupBy("pickup_hour", "trip_id").agg(F.sum("rows").alias("rows"))
+    per_trip = rows.groupBy("pickup_hour", "trip_id").agg(F.count(F.lit(1)).alias("rows"))
     return per_trip.groupBy("pickup_hour").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("trips")
     )
 
 
 def count_trips_per_hour(
-    spark: SparkSession, trips_stream: DataFrame, partials_table: str, checkpoint: str
+    spark: SparkSession, trips_stream: DataFrame, table: str, checkpoint: str
 ) -> DataFrame:
-    """Process the available trip files and return the counts per pickup hour."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_partials(batch), partials_table, batch_id)
-
-    run_until_caught_up(trips_stream, handle, checkpoint)
-    return hourly_counts(read_batches(spark, partials_table, PARTIAL_SCHEMA))
+    """Take the available trip files and return the counts per pickup hour."""
+    append_until_caught_up(pickup_rows(trips_stream), table, checkpoint)
+    return hourly_counts(read_table(spark, table, PICKUP_SCHEMA))

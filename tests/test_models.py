@@ -10,7 +10,7 @@ from farelab.ml.metrics import regression_metrics
 from farelab.ml.scoring import score
 from farelab.ml.settings import ModelSettings
 from farelab.ml.split import assign_split
-from farelab.ml.training import ModelPaths, ensure_trained, load_model, ridge, train_fare_model
+from farelab.ml.training import ensure_trained, load_model, ridge
 
 SMALL = ModelSettings(
     name="small",
@@ -90,8 +90,8 @@ def test_split_is_stable_under_repartitioning(spark):
 def test_train_saves_one_artifact_and_reuses_it(spark, tmp_path):
     root = str(tmp_path / "small")
     data = _quotes(spark)
-    metrics = train_fare_model(spark, data, SMALL, root).first()
-    paths = ModelPaths(root)
+    paths = ensure_trained(spark, lambda: data, SMALL, root)
+    metrics = spark.read.parquet(paths.metrics).first()
     assert metrics["train_rows"] + metrics["test_rows"] == 600
     assert metrics["r2"] > 0.99
 
@@ -108,9 +108,13 @@ def test_train_saves_one_artifact_and_reuses_it(spark, tmp_path):
     for k in ("r2", "explained_variance", "mae", "rmse"):
         assert abs(again[k] - metrics[k]) < 1e-9
 
-    stamp = os.path.getmtime(os.path.join(root, "model"))
-    ensure_trained(spark, lambda: data, SMALL, root)
-    assert os.path.getmtime(os.path.join(root, "model")) == stamp
+    def must_not_train():
+        raise AssertionError("a saved model exists, training must be skipped")
+
+    assert ensure_trained(spark, must_not_train, SMALL, root).root == paths.root
+    # an interrupted attempt (no _READY marker) is ignored
+    os.makedirs(os.path.join(root, "attempt-0"), exist_ok=True)
+    assert ensure_trained(spark, must_not_train, SMALL, root).root == paths.root
 
     weights = spark.read.parquet(paths.weights).collect()
     named = {r["feature"]: r["weight"] for r in weights}
@@ -119,9 +123,8 @@ def test_train_saves_one_artifact_and_reuses_it(spark, tmp_path):
 
 
 def test_scoring_marks_rows_it_cannot_score(spark, tmp_path):
-    root = str(tmp_path / "small")
-    train_fare_model(spark, _quotes(spark), SMALL, root)
-    model = load_model(spark, ModelPaths(root).model)
+    paths = ensure_trained(spark, lambda: _quotes(spark), SMALL, str(tmp_path / "small"))
+    model = load_model(spark, paths.model)
     questions = spark.createDataFrame(
         [(1, 3.0, 600, "A"), (2, None, 600, "A"), (3, 3.0, 600, "C"), (4, float("nan"), 600, "B")],
         "query_id bigint, distance double, duration int, name string",

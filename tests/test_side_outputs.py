@@ -16,9 +16,14 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _latest(spark, data_dir: str, kind: str) -> str:
+    runs = sorted(glob.glob(_local(work_dir(spark, data_dir)) + f"/runs/{kind}/*"))
+    return runs[-1]
+
+
 def test_curated_sample_is_written_per_pickup_date_and_raw_is_registered(spark, sf001):
     result = trips.curate_hourly_trip_sample(spark, sf001)
-    root = _local(work_dir(spark, sf001)) + "/curated_sample"
+    root = _latest(spark, sf001, "curated-sample")
     folders = sorted(os.path.basename(p) for p in glob.glob(root + "/pickup_date=*"))
     assert folders == ["pickup_date=2015-01-01", "pickup_date=2015-01-02"] or folders == ["pickup_date=2015-01-01"]
     assert spark.catalog.tableExists(table_name("taxi_trips", dataset_tag(sf001)))
@@ -27,7 +32,7 @@ def test_curated_sample_is_written_per_pickup_date_and_raw_is_registered(spark,
 
 def test_export_file_is_in_position_order_with_header(spark, sf001):
     positions = trips.export_trip_requests(spark, sf001)
-    root = _local(work_dir(spark, sf001)) + "/exports/trip_requests"
+    root = _latest(spark, sf001, "trip-requests-export")
     rows = []
     for path in sorted(glob.glob(root + "/part-*.csv")):
         with open(path, newline="", encoding="utf-8") as fh:
@@ -43,7 +48,7 @@ def test_export_file_is_in_position_order_with_header(spark, sf001):
 
 def test_collect_writes_csv_per_date_quarantine_and_unanswered(spark, sf001):
     quotes = responses.collect_lyft_quotes(spark, sf001)
-    root = _local(work_dir(spark, sf001)) + "/collected/lyft"
+    root = _latest(spark, sf001, "collected-lyft")
     dated = glob.glob(root + "/csv/quote_date=*/part-*.csv")
     assert dated
     back = spark.read.option("header", True).csv(root + "/csv")
@@ -57,15 +62,15 @@ def test_collect_writes_csv_per_date_quarantine_and_unanswered(spark, sf001):
 
 def test_quarantines_hold_the_failing_rows(spark, sf001):
     report = {r["rule"]: r["rows"] for r in trips.trip_quality_report(spark, sf001).collect()}
-    bad = spark.read.parquet(_local(work_dir(spark, sf001)) + "/quarantine/trips")
+    bad = spark.read.parquet(_latest(spark, sf001, "trip-quarantine"))
     total = spark.read.parquet(f"{sf001}/taxi_trips.parquet").count()
     assert bad.count() == total - report["valid"]
     assert bad.where("size(failed_rules) = 0").count() == 0
     parsed = responses.parse_trip_requests(spark, sf001)
-    held = spark.read.parquet(_local(work_dir(spark, sf001)) + "/quarantine/requests")
+    held = spark.read.parquet(_latest(spark, sf001, "parsed-requests") + "/quarantine")
     assert held.count() == parsed.where("status <> 'ok'").count()
     scored = models.predict_uber_fare(spark, sf001)
-    skipped = spark.read.parquet(_local(work_dir(spark, sf001)) + "/predictions/uber/quarantine")
+    skipped = spark.read.parquet(_latest(spark, sf001, "predictions-uber") + "/quarantine")
     assert skipped.count() == scored.where("status <> 'ok'").count()
 
 
