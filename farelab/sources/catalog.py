@@ -11,7 +11,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-DATABASE = "farelab"
+PREFIX = "farelab"
 
 
 def _ident(text: str) -> str:
@@ -19,13 +19,15 @@ def _ident(text: str) -> str:
 
 
 def table_name(name: str, tag: str) -> str:
-    """A qualified table name unique to one dataset."""
-    return f"{DATABASE}.{_ident(name)}_{_ident(tag)}"
+    """A table name unique to one dataset, in the session's current database."""
+    return f"{PREFIX}_{_ident(name)}_{_ident(tag)}"
 
 
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
-    """Register files at `path` as table `name` (replacing an older entry)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    """Register files at `path` as table `name` (replacing an older entry).
+
+    The table is external: dropping or replacing the entry leaves the files.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
     return name
