@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result plain SQL can state.
+"""Expected-result SQL of the jobs whose result plain SQL can state.
 
 Each `<job>.sql` file computes, over the raw tables registered as views
 under their own names, what the job of the same name returns. The tests
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Map of job name to its reference SQL text."""
+def expected_sql() -> dict[str, str]:
+    """Map of job name to its expected-result SQL text."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):

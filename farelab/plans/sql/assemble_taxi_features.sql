@@ -1,4 +1,4 @@
--- assemble_taxi_features: reference result of the job of the same name, over the raw tables.
+-- assemble_taxi_features: expected result of the job of the same name, over the raw tables.
 WITH curated AS (
     SELECT trip_id, VendorID AS vendorid,
            CASE WHEN regexp_full_match(trim(tpep_pickup_datetime), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?') THEN try_cast(trim(tpep_pickup_datetime) AS TIMESTAMP) END AS journey_start_time,

@@ -1,4 +1,4 @@
--- cheapest_quote_per_request: reference result of the job of the same name, over the raw tables.
+-- cheapest_quote_per_request: expected result of the job of the same name, over the raw tables.
 WITH uber_distinct AS (SELECT DISTINCT request_id, localizeddisplayname, highestimate, lowestimate, minimumfare, duration, displayname, productid, surge_multiplier, currencycode, distance, currentdate, src_file FROM uber_quotes),
 lyft_distinct AS (SELECT DISTINCT request_id, ridetype, displayname, currency, mincostcent, maxcostcent, journeyduration, distancemiles, primetimeconfirmationtoken, primetimepercentage, currentdate, src_file FROM lyft_quotes),
 uber_scan AS (

@@ -1,4 +1,4 @@
--- collect_lyft_quotes: reference result of the job of the same name, over the raw tables.
+-- collect_lyft_quotes: expected result of the job of the same name, over the raw tables.
 WITH requests AS (
     SELECT request_id, start_time, start_latitude, start_longitude, end_latitude, end_longitude,
            CASE WHEN start_time IS NULL THEN 'bad_time'

@@ -1,4 +1,4 @@
--- describe_quote_training_sets: reference result of the job of the same name, over the raw tables.
+-- describe_quote_training_sets: expected result of the job of the same name, over the raw tables.
 WITH uber_scan AS (
     SELECT request_id, localizeddisplayname, highestimate, lowestimate, minimumfare, duration, displayname,
            productid, surge_multiplier, currencycode, distance, t AS currentdate, src_file,

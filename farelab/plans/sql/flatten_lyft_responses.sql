@@ -1,4 +1,4 @@
--- flatten_lyft_responses: reference result of the job of the same name, over the raw tables.
+-- flatten_lyft_responses: expected result of the job of the same name, over the raw tables.
 WITH flagged AS (
     SELECT *, coalesce(CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body) THEN json_type(body) = 'OBJECT' AND ((provider = 'uber' AND json_type(body, '$.prices') = 'ARRAY') OR (provider = 'lyft' AND json_type(body, '$.cost_estimates') = 'ARRAY')) ELSE false END, false) AS usable FROM quote_responses
 ),

@@ -1,4 +1,4 @@
--- hourly_trip_preview: reference result of the job of the same name, over the raw tables.
+-- hourly_trip_preview: expected result of the job of the same name, over the raw tables.
 WITH parsed AS (
     SELECT trip_id, VendorID AS vendorid, tpep_pickup_datetime, CASE WHEN regexp_full_match(trim(tpep_pickup_datetime), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?') THEN try_cast(trim(tpep_pickup_datetime) AS TIMESTAMP) END AS t
     FROM taxi_trips
