@@ -315,9 +315,16 @@ def late_quote_rows(landed: DataFrame) -> DataFrame:
 
 
 def orphan_quotes(landed: DataFrame, request_ids: DataFrame) -> DataFrame:
-    """Landed rows without a request key, or whose key names no known request."""
-    keyed = landed.where(F.col("request_id").isNotNull())
-    unknown = keyed.join(request_ids, "request_id", "left_anti").withColumn(
+    """Landed rows without a request key, or whose key names no known request.
+
+    The unknown keys are found first among the distinct landed keys (copies
+    and hot keys collapse map-side), and the landed rows are then matched to
+    that usually small set, which adaptive execution can broadcast once it
+    has measured it; the landed rows are never shuffled by a hot key.
+    """
+    keys = landed.where(F.col("request_id").isNotNull()).select("request_id").distinct()
+    unknown_keys = keys.join(request_ids, "request_id", "left_anti")
+    unknown = landed.join(unknown_keys, "request_id", "left_semi").withColumn(
         "reason", F.lit("unknown_request")
     )
     missing = landed.where(F.col("request_id").isNull()).withColumn(
