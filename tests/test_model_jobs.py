@@ -125,3 +125,20 @@ def test_per_product_counts_add_up(spark, sf001):
     for product, source in (("uberX", uber), ("UberBLACK", uber), ("Lyft", lyft)):
         n = source.where(source.name == product).count()
         assert out[product]["train_rows"] + out[product]["test_rows"] == n
+
+
+def test_smoke_questions_score_with_time_parts_by_name(spark, sf001):
+    """The three sample questions of the original application's manual runs."""
+    cases = {
+        "taxi": [(1, 10.6, 600, "N", 1.0, 10, 2, 33)],
+        "uber": [(2, 600, "uberX", 1.2, 10.6, 10, 2, 33)],
+        "lyft": [(3, "Lyft", 600, 10.6, 120.0, 10, 2, 33)],
+    }
+    for service, rows in cases.items():
+        paths = models.trained_paths(spark, sf001, service)
+        model = models.load_model(spark, paths.model)
+        frame = models.questions_frame(spark, rows, service)
+        got = models.score_questions(spark, model, frame, service).first()
+        assert got["status"] == "ok" and math.isfinite(got["prediction"]) and got["prediction"] > 0
+        if service != "lyft":
+            assert frame.first()[-1] == 33
