@@ -88,7 +88,7 @@ def _collect(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
     parsed = parsed_requests(spark, data_dir)
     valid = req.valid_requests(parsed)
     raw = responses(spark, data_dir).where(F.col("provider") == provider)
-    chosen = resp.chosen_responses(raw)
+    chosen = materialize(resp.chosen_responses(raw), f"{root}/chosen")
     quotes = materialize(resp.collect_quotes(valid, chosen, provider), f"{root}/quotes")
     write_csv(
         quotes.withColumn("quote_date", F.to_date("currentdate")), f"{root}/csv", ["quote_date"]
@@ -130,9 +130,4 @@ def requests_without_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("request_id").isNotNull())
         .distinct()
     )
-    return resp.unanswered_requests(
-        routed,
-        resp.chosen_responses(all_responses),
-        landed,
-        resp.attempt_outcomes(all_responses),
-    )
+    return resp.unanswered_requests(routed, resp.attempt_outcomes(all_responses), landed)
