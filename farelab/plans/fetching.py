@@ -31,11 +31,8 @@ def fetch_upcoming_quotes(
     answers and failures are written once to a fresh folder and read back,
     so using the result twice never calls the services twice.
     """
-    valid = valid_requests(spark, data_dir)
-    upcoming = req.upcoming_requests(valid, as_of).select("request_id")
-    routed = req.route_requests(valid.join(upcoming, "request_id", "left_semi"), providers).join(
-        valid, "request_id"
-    )
+    upcoming = valid_requests(spark, data_dir).where(req.is_upcoming(as_of))
+    routed = req.route_requests(upcoming, providers, keep=tuple(req.COORDINATES))
     extra: tuple[str, ...] = ()
     if context is not None:
         routed = routed.join(context, ["request_id", "provider"], "left")
