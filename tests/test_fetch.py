@@ -40,3 +40,24 @@ def test_unauthorized_refreshes_token(spark):
     routed = spark.createDataFrame([(1, "lyft", 1.0, 0.0, 0.0, 0.0)], ROUTED).coalesce(1)
     row = fetch_quotes(routed, fetch, refresh=refresh).first()
     assert (row["attempts"], row["status"]) == (2, 200)
+
+
+def test_fetched_answers_become_stamped_quotes(spark):
+    import datetime as dt
+
+    from farelab.operators.responses import quotes_from_answers
+
+    # Made-up answer of the service for the test.
+    body = '{"prices":[{"display_name":"uberX","low_estimate":7.0,"high_estimate":9.0,"duration":600}]}'
+    answers = spark.createDataFrame(
+        [(1, "uber", 1, 200, body, None), (2, "uber", 4, 503, None, None)],
+        "request_id bigint, provider string, attempts int, status int, body string, error string",
+    )
+    valid = spark.createDataFrame(
+        [(1, dt.datetime(2015, 1, 3, 14, 5, 6)), (2, dt.datetime(2015, 1, 3, 15, 0, 0))],
+        "request_id bigint, start_time timestamp_ntz",
+    )
+    rows = quotes_from_answers(answers, valid, "2016-04-18 12:00:00", "uber").collect()
+    assert [(r["request_id"], r["displayname"], r["currentdate"]) for r in rows] == [
+        (1, "uberX", dt.datetime(2016, 4, 18, 14, 5, 6))
+    ]
