@@ -16,7 +16,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_ROOT_NAME = "farelab"
+from farelab import __version__
+
+# One workspace per package version, so saved models and stream state are
+# never picked up by a version that computes them differently.
+_ROOT_NAME = f"farelab-{__version__}"
 
 
 def _session_root(spark: SparkSession) -> str:
