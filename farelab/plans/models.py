@@ -84,20 +84,12 @@ def train_lyft_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation score of every grid setting of the three models."""
-    parts = [spark.read.parquet(p.cv) for p in trained_all(spark, data_dir).values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.read.parquet(*[p.cv for p in trained_all(spark, data_dir).values()])
 
 
 def fare_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and named weights of the three saved models."""
-    parts = [spark.read.parquet(p.weights) for p in trained_all(spark, data_dir).values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.read.parquet(*[p.weights for p in trained_all(spark, data_dir).values()])
 
 
 def per_product_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
