@@ -10,7 +10,8 @@ from farelab.operators.merge import merge_by_key
 from farelab.operators.ordering import with_positions
 from farelab.operators.stats import describe_columns
 from farelab.sources import catalog
-from farelab.sources.files import write_csv
+from farelab.operators.requests import parse_trip_requests
+from farelab.sources.files import read_request_files, write_csv
 from farelab.sources.tables import TAXI_TRIPS, read_table, table_path
 from farelab.sources.workspace import dataset_tag, fresh_dir, work_dir
 
@@ -222,6 +223,21 @@ def export_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     The file holds every curated column with a header line; rows are in
     position order across the part files.
     """
+    return _export(spark, data_dir)[0]
+
+
+def read_exported_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the request file and read it back as the quote collector does.
+
+    The file is bound by header name (the trip key becomes the request key),
+    typed, and every request gets its send status, as in parsing a request
+    file; this checks that the export is a valid collector input.
+    """
+    _, path = _export(spark, data_dir)
+    return parse_trip_requests(read_request_files(spark, path, key="trip_id"))
+
+
+def _export(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     sample = curate_hourly_trip_sample(spark, data_dir)
     rest = [c for c in ops.CURATED_COLUMNS if c not in ("journey_start_time", "trip_id")]
     order = [F.col("journey_start_time").asc_nulls_last(), "trip_id"] + rest
@@ -229,4 +245,4 @@ def export_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     text_time = F.substring(F.col("journey_start_time").cast("string"), 1, 19)
     out = fresh_dir(spark, data_dir, "trip-requests-export")
     write_csv(positioned.select(*ops.CURATED_COLUMNS).withColumn("journey_start_time", text_time), out)
-    return positioned.withColumn("journey_start_time", text_time).select(*EXPORT_COLUMNS)
+    return positioned.withColumn("journey_start_time", text_time).select(*EXPORT_COLUMNS), out
