@@ -75,3 +75,11 @@ def test_questions_frame_binds_time_parts_by_name(spark):
 
     q = questions_frame(spark, [(1, 600, "uberX", 1.2, 10.6, 10, 2, 33)], "uber").first()
     assert (q["hour"], q["minute"], q["second"]) == (10, 2, 33)
+
+
+def test_field_count_ignores_commas_inside_quotes(spark):
+    from farelab.sources.quote_files import field_count
+
+    lines = ['1,"a,b",3', '"x ""y"", z",2', "a,,", '""', "plain"]
+    df = spark.createDataFrame([(s,) for s in lines], "v string")
+    assert [r[0] for r in df.select(field_count("v")).collect()] == [3, 2, 3, 1, 1]
