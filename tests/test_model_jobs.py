@@ -142,3 +142,47 @@ def test_smoke_questions_score_with_time_parts_by_name(spark, sf001):
         assert got["status"] == "ok" and math.isfinite(got["prediction"]) and got["prediction"] > 0
         if service != "lyft":
             assert frame.first()[-1] == 33
+
+
+FEATURES = {
+    "uber": ["duration", "surge_multiplier", "distance", "hour", "minute", "second"],
+    "lyft": ["duration", "distance", "primetime", "hour", "minute"],
+}
+
+
+def _by_weights(weights, values, name):
+    total = weights["(intercept)"] + sum(weights[k] * float(v) for k, v in values.items())
+    return total + weights.get(f"name={name}", 0.0)
+
+
+def test_quote_predictions_and_residuals_by_brute_force(spark, sf001):
+    report = models.fare_model_report(spark, sf001).collect()
+    index = {(r["model"], r["value"]) for r in models.index_categories(spark, sf001).collect()}
+    questions = spark.read.parquet(f"{sf001}/fare_queries.parquet").collect()
+    for service, names in FEATURES.items():
+        weights = {r["feature"]: r["weight"] for r in report if r["model"] == service}
+        got = {r["query_id"]: r for r in getattr(models, f"predict_{service}_fare")(spark, sf001).collect()}
+        for q in (q for q in questions if q["service"] == service):
+            values = {k: q[k] for k in names}
+            row = got[q["query_id"]]
+            if q["name"] is None or any(v is None or v != v for v in values.values()):
+                assert row["status"] == "missing_feature"
+            elif (service, q["name"]) not in index:
+                assert row["status"] == "unseen_category"
+            else:
+                assert row["status"] == "ok"
+                assert abs(row["prediction"] - _by_weights(weights, values, q["name"])) < 1e-9
+
+    residuals = {(r["provider"], r["product"]): r for r in models.quote_model_residuals(spark, sf001).collect()}
+    for service, names in FEATURES.items():
+        weights = {r["feature"]: r["weight"] for r in report if r["model"] == service}
+        rows = getattr(models, f"{service}_training_set")(spark, sf001).collect()
+        by_name = {}
+        for r in rows:
+            gap = r["cost"] - _by_weights(weights, {k: r[k] for k in names}, r["name"])
+            by_name.setdefault(r["name"], []).append(gap)
+        for name, gaps in by_name.items():
+            got = residuals[(service, name)]
+            assert got["n"] == len(gaps)
+            assert abs(got["mean_residual"] - sum(gaps) / len(gaps)) < 1e-9
+            assert abs(got["mean_abs_residual"] - sum(abs(g) for g in gaps) / len(gaps)) < 1e-9
