@@ -85,7 +85,7 @@ def _collect(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
     a reason; and lists the valid requests left without an answer.
     """
     root = fresh_dir(spark, data_dir, f"collected-{provider}")
-    parsed = parsed_requests(spark, data_dir)
+    parsed = materialize(parsed_requests(spark, data_dir), f"{root}/requests")
     valid = req.valid_requests(parsed)
     raw = responses(spark, data_dir).where(F.col("provider") == provider)
     chosen = materialize(resp.chosen_responses(raw), f"{root}/chosen")
