@@ -8,6 +8,7 @@ UBER = (
 
 
 def _uber(spark, rows):
+    """Landed Uber quote rows, made up for the tests."""
     full = [
         (rid, name, hi, lo, 8.0, 600, name, "p-" + name, 1.0, "USD", 2.5, "2016-04-19 10:00:00", "uber/2016-04-19/q.csv")
         for rid, name, lo, hi in rows

@@ -4,6 +4,7 @@ from farelab.operators.topk import first_n_per_group
 
 
 def test_first_n_matches_brute_force_under_skew(spark):
+    # Made-up rows: 90% in one hot group, the rest over seven small groups.
     rows = [(("hot" if i % 10 else f"g{i % 7}"), (i * 7919) % 10007, i) for i in range(6000)]
     rows += rows[:300]  # repeated copies of some rows
     df = spark.createDataFrame(rows, "grp string, t long, id long").repartition(50)
