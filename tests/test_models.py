@@ -134,3 +134,18 @@ def test_scoring_marks_rows_it_cannot_score(spark, tmp_path):
     assert (out[2]["status"], out[2]["prediction"]) == ("missing_feature", None)
     assert (out[3]["status"], out[3]["prediction"]) == ("unseen_category", None)
     assert out[4]["status"] == "missing_feature"
+
+
+def test_missing_or_damaged_model_fails_loudly(spark, tmp_path):
+    import pytest
+
+    with pytest.raises(Exception):
+        load_model(spark, str(tmp_path / "no-such-model"))
+    paths = ensure_trained(spark, lambda: _quotes(spark, 200), SMALL, str(tmp_path / "small"))
+    damaged = tmp_path / "damaged"
+    damaged.mkdir()
+    (damaged / "metadata").mkdir()
+    (damaged / "metadata" / "part-00000").write_text("not a model\n")
+    with pytest.raises(Exception):
+        load_model(spark, str(damaged))
+    assert load_model(spark, paths.model) is not None
