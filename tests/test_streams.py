@@ -55,3 +55,20 @@ def test_late_higher_attempt_replaces_earlier_answer(spark, tmp_path):
     assert {(r["provider"], r["low_cost"], r["high_cost"]) for r in out2} == {("uber", 8.0, 10.0), ("lyft", 9.01, 12.0)}
     uber = [r for r in out2 if r["provider"] == "uber"][0]
     assert uber["currentdate"] == dt.datetime(2016, 4, 20, 7, 8, 9)
+
+
+def test_tables_stream_from_a_file_or_a_folder(spark, tmp_path):
+    from farelab.sources.tables import stream_table
+
+    folder = tmp_path / "data"
+    spark.range(5).selectExpr("id AS trip_id").write.parquet(str(folder / "taxi_trips.parquet"))
+    spark.range(3).selectExpr("id AS query_id").coalesce(1).write.parquet(str(tmp_path / "tmp_single"))
+    single = next((tmp_path / "tmp_single").glob("part-*.parquet"))
+    single.rename(folder / "fare_queries.parquet")
+    for name, expected in (("taxi_trips", 5), ("fare_queries", 3)):
+        stream = stream_table(spark, str(folder), name, max_files=1)
+        out, ck = str(tmp_path / f"out_{name}"), str(tmp_path / f"ck_{name}")
+        stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck).trigger(
+            availableNow=True
+        ).start().awaitTermination()
+        assert spark.read.parquet(out).count() == expected
