@@ -77,12 +77,8 @@ def feature_names(model: PipelineModel) -> list[str]:
     return names
 
 
-def category_index_table(df: DataFrame, model_name: str, columns: list[str]) -> DataFrame:
-    """Frequency index of each category value, as the encoders assign it.
-
-    Counting is a grouped aggregation; the ranking then runs over the
-    per-value counts only, whose size is the number of distinct values.
-    """
+def category_counts(df: DataFrame, model_name: str, columns: list[str]) -> DataFrame:
+    """Rows per category value (model, column_name, value, n), by grouped aggregation."""
     counts = None
     for c in columns:
         part = (
@@ -92,5 +88,19 @@ def category_index_table(df: DataFrame, model_name: str, columns: list[str]) ->
             .select(F.lit(model_name).alias("model"), F.lit(c).alias("column_name"), "value", "n")
         )
         counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+def index_counts(counts: DataFrame) -> DataFrame:
+    """Number the values of each (model, column) by count descending, then value.
+
+    The ranking runs over the per-value counts only, whose size is the
+    number of distinct values, partitioned by model and column.
+    """
     w = Window.partitionBy("model", "column_name").orderBy(F.col("n").desc(), F.col("value"))
     return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+
+
+def category_index_table(df: DataFrame, model_name: str, columns: list[str]) -> DataFrame:
+    """Frequency index of each category value, as the encoders assign it."""
+    return index_counts(category_counts(df, model_name, columns))

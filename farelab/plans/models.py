@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelab.ml import settings as cfg
-from farelab.ml.features import category_index_table, fit_feature_stages, vector_column
+from farelab.ml.features import category_counts, fit_feature_stages, index_counts, vector_column
 from farelab.ml.metrics import regression_metrics
 from farelab.ml.scoring import score
 from farelab.ml.split import uniform_draw
@@ -218,12 +218,12 @@ def _taxi_encoded(spark: SparkSession, data_dir: str):
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency index of every categorical value of the three training sets."""
-    taxi = category_index_table(
-        taxi_training_set(spark, data_dir), "taxi", ["store_and_fwd_flag", "ratecodeid"]
+    counts = (
+        category_counts(taxi_training_set(spark, data_dir), "taxi", ["store_and_fwd_flag", "ratecodeid"])
+        .unionByName(category_counts(uber_training_set(spark, data_dir), "uber", ["name"]))
+        .unionByName(category_counts(lyft_training_set(spark, data_dir), "lyft", ["name"]))
     )
-    uber = category_index_table(uber_training_set(spark, data_dir), "uber", ["name"])
-    lyft = category_index_table(lyft_training_set(spark, data_dir), "lyft", ["name"])
-    return taxi.unionByName(uber).unionByName(lyft)
+    return index_counts(counts)
 
 
 def _vector_array(df: DataFrame, source: str) -> F.Column:
