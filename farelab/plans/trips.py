@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,13 +129,22 @@ def rate_code_fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column statistics of the raw trip table, also stored with its catalog entry."""
+    """Column statistics of the raw trip table, also stored with its catalog entry.
+
+    The catalog statistics (ANALYZE) and the returned profile are two
+    independent scans, so they run side by side; the profile is written to
+    the run's folder and read back.
+    """
     tag = dataset_tag(data_dir)
     name = catalog.register_external_table(
         spark, catalog.table_name(TAXI_TRIPS, tag), table_path(data_dir, TAXI_TRIPS)
     )
-    catalog.analyze_table(spark, name)
-    return column_profile(spark.table(name))
+    out = fresh_dir(spark, data_dir, "trip-table-stats")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        analyzed = pool.submit(catalog.analyze_table, spark, name)
+        profile = catalog.materialize(column_profile(spark.table(name)).coalesce(1), out)
+        analyzed.result()
+    return profile
 
 
 def distinct_estimate(c: F.Column, kind: str, lg_k: int = 14) -> F.Column:
