@@ -117,25 +117,26 @@ def per_product_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
+def question_inputs(service: str) -> dict[str, F.Column]:
+    """Each model input of a service as an expression over a fare question, by name."""
+    if service == "taxi":
+        return {
+            "trip_distance": F.col("distance"),
+            "duration": F.col("duration").cast("double"),
+            "store_and_fwd_flag": F.col("store_and_fwd_flag"),
+            "ratecodeid": F.col("ratecodeid").try_cast("int"),
+            "start_hour": F.col("hour"),
+            "start_minute": F.col("minute"),
+            "start_second": F.col("second"),
+        }
+    names = cfg.MODELS[service].numeric + cfg.MODELS[service].categorical
+    return {c: F.col(c) for c in names}
+
+
 def question_features(questions: DataFrame, service: str) -> DataFrame:
     """A service's fare questions with the model's feature columns, taken by name."""
     q = questions.where(F.col("service") == service)
-    if service == "taxi":
-        return q.select(
-            "query_id",
-            F.col("distance").alias("trip_distance"),
-            F.col("duration").cast("double").alias("duration"),
-            "store_and_fwd_flag",
-            F.col("ratecodeid").try_cast("int").alias("ratecodeid"),
-            F.col("hour").alias("start_hour"),
-            F.col("minute").alias("start_minute"),
-            F.col("second").alias("start_second"),
-        )
-    if service == "uber":
-        return q.select(
-            "query_id", "duration", "name", "surge_multiplier", "distance", "hour", "minute", "second"
-        )
-    return q.select("query_id", "name", "duration", "distance", "primetime", "hour", "minute")
+    return q.select("query_id", *[v.alias(k) for k, v in question_inputs(service).items()])
 
 
 # Typed fields of a fare question per service, in the order callers list them.

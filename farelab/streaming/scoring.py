@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelab.ml.scoring import score_services
+from farelab.ml.settings import ModelSettings
 from farelab.streaming.runner import append_until_caught_up, read_table
 
 SCORED_SCHEMA = T.StructType(
@@ -23,39 +25,21 @@ SCORED_SCHEMA = T.StructType(
 )
 
 
-def score_batch(questions: DataFrame, models: dict[str, PipelineModel], prepare, score) -> DataFrame:
-    """Score fare questions (a batch or a stream); unknown services are marked, not dropped.
-
-    `prepare(questions, service)` selects a service's feature columns and
-    `score(model, rows, service)` returns query_id, prediction and status.
-    """
-    out = None
-    for service, model in models.items():
-        part = score(model, prepare(questions, service), service).select(
-            "query_id", F.lit(service).alias("service"), "prediction", "status"
-        )
-        out = part if out is None else out.unionByName(part)
-    unknown = questions.where(
-        F.col("service").isNull() | ~F.col("service").isin(*models.keys())
-    ).select(
-        "query_id",
-        "service",
-        F.lit(None).cast("double").alias("prediction"),
-        F.lit("unknown_service").alias("status"),
-    )
-    return out.unionByName(unknown)
-
-
 def score_question_stream(
     spark: SparkSession,
     questions_stream: DataFrame,
     models: dict[str, PipelineModel],
-    prepare,
-    score,
+    settings: dict[str, ModelSettings],
+    features: dict[str, dict],
     root: str,
 ) -> DataFrame:
-    """Score the available questions into `root` and return every scored row."""
+    """Score the available questions into `root` and return every scored row.
+
+    All services are scored in one pass over each micro-batch (see
+    `farelab.ml.scoring.score_services`); unknown services are marked, not
+    dropped.
+    """
     table = f"{root}/scored"
-    scored = score_batch(questions_stream, models, prepare, score)
+    scored = score_services(questions_stream, models, settings, features)
     append_until_caught_up(scored, table, f"{root}/checkpoint")
     return read_table(spark, table, SCORED_SCHEMA)

@@ -140,8 +140,9 @@ def test_smoke_questions_score_with_time_parts_by_name(spark, sf001):
         frame = models.questions_frame(spark, rows, service)
         got = models.score_questions(spark, model, frame, service).first()
         assert got["status"] == "ok" and math.isfinite(got["prediction"]) and got["prediction"] > 0
-        if service != "lyft":
-            assert frame.first()[-1] == 33
+        second = {"taxi": "start_second", "uber": "second"}.get(service)
+        if second:
+            assert frame.first()[second] == 33
 
 
 FEATURES = {

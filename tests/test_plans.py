@@ -39,3 +39,20 @@ def test_cheapest_quote_aggregates_before_the_shuffle(spark, sf001):
     plan = _plan(quotes.cheapest_quote_per_request(spark, sf001))
     exchange = plan.index("Exchange hashpartitioning(request_id")
     assert "partial_min" in plan[exchange:]
+
+
+def test_services_are_scored_in_one_scan(spark, sf001):
+    from farelab.ml.scoring import score_services
+    from farelab.ml.settings import MODELS
+    from farelab.ml.training import load_model
+    from farelab.plans import models
+
+    trained = models.trained_all(spark, sf001)
+    loaded = {name: load_model(spark, p.model) for name, p in trained.items()}
+    questions = spark.read.parquet(f"{sf001}/fare_queries.parquet")
+    scored = score_services(
+        questions, loaded, {n: MODELS[n] for n in loaded}, {n: models.question_inputs(n) for n in loaded}
+    )
+    plan = _plan(scored)
+    assert plan.count("FileScan parquet") == 1 and "Union" not in plan
+    assert scored.count() == questions.count()
