@@ -149,3 +149,22 @@ def test_missing_or_damaged_model_fails_loudly(spark, tmp_path):
     with pytest.raises(Exception):
         load_model(spark, str(damaged))
     assert load_model(spark, paths.model) is not None
+
+
+def test_rebound_model_predicts_the_same(spark, tmp_path):
+    from farelab.ml.scoring import rebind
+
+    paths = ensure_trained(spark, lambda: _quotes(spark, 300), SMALL, str(tmp_path / "small"))
+    model = load_model(spark, paths.model)
+    rows = _quotes(spark, 50).drop("cost")
+    plain = sorted(
+        (r["request_id"], r["distance"], r["duration"], r["name"], r["prediction"])
+        for r in model.transform(rows).collect()
+    )
+    prefixed = rows.select("request_id", *[F.col(c).alias("p__" + c) for c in SMALL.features])
+    rebound = sorted(
+        (r["request_id"], r["p__distance"], r["p__duration"], r["p__name"], r["p__prediction"])
+        for r in rebind(model, "p__").transform(prefixed).collect()
+    )
+    assert rebound == plain
+    assert model.stages[-1].getPredictionCol() == "prediction"
