@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from farelab.llm.blocks import in_block_pairs
 from farelab.llm.components import connected_components, forest
+from farelab.llm.members import with_possible_member
 from farelab.llm.shingles import mix, shingle_sets
 from farelab.llm.store import stored
 
@@ -26,7 +27,7 @@ from farelab.llm.store import stored
 #: two texts share no band once in about a million times.
 COMPONENTS, BANDS, BAND_ROWS = 256, 36, 7
 #: Texts of one block when a family is compared.
-BLOCK_TEXTS = 1024
+BLOCK_TEXTS = 512
 _RANK_SHIFT = np.uint64(48)
 
 
@@ -152,10 +153,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = stored(shared.where("b <> most").select("band", "b"), "shared_bands")
     candidates = banded.join(shared, "band").select(F.col("node").alias("a"), "b")
     families = stored(connected_components(candidates), "families")
-    members = families.join(nodes, "node")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        stored(in_block_pairs(members, ["root"], "node", BLOCK_TEXTS), "family_blocks"), "doc_id"
-    )
+    members = stored(in_block_pairs(families.join(nodes, "node"), ["root"], "node", BLOCK_TEXTS), "family_blocks")
+    texts = with_possible_member(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", members)
+    texts = texts.where("possible").drop("possible").join(members, "doc_id")
     links = texts.groupBy("root", "first", "second").applyInPandas(
         lambda group: _links_in_blocks(group, words, percent), "a long, b long"
     )
@@ -184,8 +184,12 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     gone = stored(groups.where("not kept").select("doc_id").distinct(), "dropped_documents")
     repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
     repeated = stored(repeated, "repeated_ids")
-    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return left
-    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(again.select(docs.columns))
+    # Rows that surely stay take no part in the joins.
+    marked = with_possible_member(
+        docs.select(F.struct("*").alias("doc"), "doc_id"), "doc_id", gone.unionByName(repeated)
+    )
+    unsure = marked.where("possible").join(gone, "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        again = unsure.join(repeated, "doc_id", "left_semi").withColumn("text", F.col("doc.text")).dropDuplicates(["doc_id", "text"]).drop("text")
+        unsure = unsure.join(repeated, "doc_id", "left_anti").unionByName(again)
+    return marked.where("not possible").unionByName(unsure).select("doc.*")

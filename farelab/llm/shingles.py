@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Bytes of text that are hashed at a time; bounds the memory of a task.
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 20
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
