@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelab.llm.sampling import bounded_sample
+
 #: First code points of ranges and their scripts; a range ends where the next one starts.
 SCRIPT_RANGES = [
     (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -31,7 +33,7 @@ SAMPLE = 10_000
 #: What a change of language costs, in natural logarithms of probability.
 SWITCH_PENALTY = 12.0
 _TRIPLES = 1 << 16
-_CHARS_AT_ONCE = 1 << 21
+_CHARS_AT_ONCE, _PATH_CHARS = 1 << 20, 1 << 22
 
 
 @cache
@@ -152,9 +154,8 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
                     scripts += np.bincount(scripts_of(words.initials), minlength=len(_SCRIPTS))
                 yield pd.DataFrame({"lang": [lang], "triples": [triples.tobytes()], "scripts": [scripts.tobytes()]})
 
-    chosen = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
-    chosen = chosen.withColumn("rank", F.xxhash64("text", "lang")).orderBy("rank").limit(sample)
-    rows = chosen.mapInPandas(count, "lang string, triples binary, scripts binary").toPandas()
+    usable = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
+    rows = bounded_sample(usable, sample).mapInPandas(count, "lang string, triples binary, scripts binary").toPandas()
     languages = sorted(set(rows["lang"]))
     triples, scripts = np.zeros((_TRIPLES, len(languages))), np.zeros((len(_SCRIPTS), len(languages)))
     for lang, of_triples, of_scripts in rows.itertuples(index=False):
@@ -165,9 +166,24 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     return LanguageModel(languages, np.log(share).astype(np.float32), uses)
 
 
-def _spans(path: np.ndarray, places: np.ndarray, languages: list[str]) -> list[dict]:
-    fresh = np.flatnonzero(np.diff(path, prepend=-1))
-    return [{"start": int(places[i]), "lang": languages[path[i]]} for i in fresh]
+def _label(texts: list[str | None], model: LanguageModel, penalty: float) -> list[tuple]:
+    """lang_pred, score and spans of each text."""
+    found: list[tuple] = [(UNKNOWN, 0.0, [])] * len(texts)
+    groups = [(model.fit_of(w), np.diff(np.append(w.bounds, len(w.triples))), w.places, w.texts) for w in words_of(texts)]
+    if not sum(len(g[0]) for g in groups):
+        return found
+    fit, letters, places, owner = map(np.concatenate, zip(*groups))
+    bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+    path = best_path(fit, bounds, penalty)
+    per_text = np.zeros((len(texts), len(model.languages)))
+    np.add.at(per_text, (owner, path), letters)
+    for i in np.flatnonzero(np.diff(bounds)):
+        own, at = path[bounds[i] : bounds[i + 1]], places[bounds[i] : bounds[i + 1]]
+        fresh = np.flatnonzero(np.diff(own, prepend=-1))
+        spans = [{"start": int(at[k]), "lang": model.languages[own[k]]} for k in fresh]
+        most = per_text[i].argmax()
+        found[i] = (model.languages[most], per_text[i, most] / per_text[i].sum(), spans)
+    return found
 
 
 def label_languages(text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Column:
@@ -181,27 +197,15 @@ def label_languages(text: Column, model: LanguageModel, penalty: float = SWITCH_
 
     def label(batch: pd.Series) -> pd.DataFrame:
         texts = batch.tolist()
-        fits, letters, places, owners = [], [], [], []
-        for words in words_of(texts) if model.languages else ():
-            fits.append(model.fit_of(words))
-            letters.append(np.diff(np.append(words.bounds, len(words.triples))))
-            places.append(words.places)
-            owners.append(words.texts)
-        rows = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "spans": [[] for _ in texts]})
-        if not fits or not sum(map(len, fits)):
-            return rows
-        fit, size, place, owner = map(np.concatenate, (fits, letters, places, owners))
-        bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-        path = best_path(fit, bounds, penalty)
-        per_text = np.zeros((len(texts), len(model.languages)))
-        np.add.at(per_text, (owner, path), size)
-        some = np.flatnonzero(per_text.sum(axis=1))
-        share = per_text[some] / per_text[some].sum(axis=1, keepdims=True)
-        rows.loc[some, "lang_pred"] = np.array(model.languages, dtype=object)[share.argmax(axis=1)]
-        rows.loc[some, "score"] = share.max(axis=1)
-        cut = [_spans(path[bounds[i] : bounds[i + 1]], place[bounds[i] : bounds[i + 1]], model.languages) for i in some]
-        rows["spans"] = pd.Series(cut, index=some).reindex(rows.index).map(lambda x: x if isinstance(x, list) else [])
-        return rows
+        found: list[tuple] = [(UNKNOWN, 0.0, [])] * len(texts)
+        # Texts of like length go side by side, so that few steps have few texts.
+        order = sorted(range(len(texts)), key=lambda i: -len(texts[i] or ""))
+        part = np.cumsum([len(texts[i] or "") for i in order]) // _PATH_CHARS
+        for k in np.unique(part) if model.languages else ():
+            own = [order[i] for i in np.flatnonzero(part == k)]
+            for i, labelled in zip(own, _label([texts[i] for i in own], model, penalty)):
+                found[i] = labelled
+        return pd.DataFrame(found, columns=["lang_pred", "score", "spans"])
 
     schema = "lang_pred string, score double, spans array<struct<start: long, lang: string>>"
     return F.pandas_udf(label, schema)(text)

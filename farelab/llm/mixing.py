@@ -77,15 +77,19 @@ def plan_phases(weights: dict[str, float], blocks: dict[str, int], period: int =
 
 
 def mix_sources(
-    docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = BLOCK_BYTES, period: int = PERIOD
+    docs: DataFrame,
+    weights: dict[str, float] | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    period: int = PERIOD,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """An order of all documents in which every source keeps to its target weight.
 
     Needs doc_id, text and source. `weights` are the sources' shares of the
     bytes (they need not add up to 1); a source without a weight gets the
     square root of its share of all bytes, which favours small sources.
-    Returns one row per input row: doc (a struct of all input columns), size
-    (bytes of the text and 1), block (of its source, from 0), turn (of the
+    Returns one row per input row: doc (a struct of `columns`, by default all),
+    size (bytes of the text and 1), block (of its source, from 0), turn (of the
     block in the whole mix), phase (how many times a source had run out
     before) and within (bytes of the block before this document). Sorting by
     turn and within gives the mix.
@@ -97,10 +101,10 @@ def mix_sources(
     so a long one delays its source's next block. An empty table gives no rows.
     """
     # Running sums of a large source: whole stretches of its hash order first, then the rows of each.
-    stretches = max(1, docs.count() // 20_000)
+    stretches = max(1, docs.count() // 2_000)
     rank = F.xxhash64("doc_id", "text")
     sized = docs.select(
-        F.struct("*").alias("doc"),
+        F.struct(*(columns or docs.columns)).alias("doc"),
         F.coalesce(F.col("source").cast("string"), F.lit("\0")).alias("key"),
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         rank.alias("rank"),

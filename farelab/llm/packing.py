@@ -23,7 +23,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 SEQUENCE_TOKENS, END_ID = 2048, 0
 #: Pieces that are packed together.
 GROUP_PIECES = 100_000
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 400_000
 
 
 class TextEncoder:

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelab.llm.sampling import bounded_sample
+
 #: Bytes of a chunk and from one chunk's start to the next.
 CHUNK, STEP = 256, 224
 #: Bytes under a filter, bytes that it moves on by, and the sizes of the layers.
@@ -158,11 +160,12 @@ def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = 900, batch:
     return net
 
 
-def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> Network:
-    """Train on at most `sample` rows of text and label (0 or 1), the same ones in every run.
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Network:
+    """Train on the documents of at most `sample` labels, the same ones in every run.
 
-    Rows without a text or label are left out. If a text is very long, chunks
-    spread evenly over it stand for it in training, never in scoring.
+    `docs` has doc_id and text, `labels` has doc_id and label (0 or 1). Rows
+    without a doc_id, text or label are left out. If a text is very long,
+    chunks spread evenly over it stand for it in training, never in scoring.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,11 +174,14 @@ def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> Network:
             taken = [c[np.linspace(0, len(c) - 1, min(len(c), SAMPLE_CHUNKS)).astype(int)] for c in taken]
             yield pd.DataFrame({"label": batch["label"], "chunks": [c.tobytes() for c in taken]})
 
-    chosen = labelled.where("text is not null and label in (0, 1)").select("text", F.col("label").cast("int"))
+    usable = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", F.col("label").cast("int"))
+    chosen = bounded_sample(usable, sample)
     rows = (
-        chosen.withColumn("rank", F.xxhash64("text"))
-        .orderBy("rank")
-        .limit(sample)
+        docs.where("text is not null")
+        .select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")  # at most `sample` small rows
+        .dropDuplicates(["doc_id", "label"])
+        .orderBy("doc_id", "label")
         .mapInPandas(cut, "label int, chunks binary")
         .toPandas()
     )

@@ -34,8 +34,8 @@ def _fold(folds: int) -> Column:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order of all documents that keeps every source at its target weight."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return mix_sources(docs).select("doc.doc_id", "doc.source", "size", "block", "turn", "phase", "within")
+    mixed = mix_sources(read_table(spark, data_dir, "documents"), columns=["doc_id", "source"])
+    return mixed.select("doc.doc_id", "doc.source", "size", "block", "turn", "phase", "within")
 
 
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of all documents, by a network that never saw the labels of fold 2 of 4."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    net = fit_quality(docs.join(labels.where(_fold(4) != 2), "doc_id"))
+    net = fit_quality(docs, labels.where(_fold(4) != 2))
     return docs.withColumn("score", score_quality(F.col("text"), net)).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
     )

@@ -28,6 +28,8 @@ from farelab.llm.store import stored
 
 #: Bytes of records in a frame and of frames in a bundle, roughly: a record is never split.
 FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 1 << 28
+#: Frames that a task reads.
+TASK_FRAMES = 32
 #: Payloads below this many bytes are stored again rather than referred to.
 REVISIT_BYTES = 100
 
@@ -224,7 +226,9 @@ def read_archives(index: DataFrame, with_payload: bool = True) -> DataFrame:
     frames = index.groupBy("bundle", "frame_start", "frame_bytes").agg(
         F.collect_list(F.struct("record_id", "record_start", "record_bytes")).alias("records")
     )
-    return frames.mapInPandas(
+    # A frame's row is small but stands for a megabyte, so the number of frames decides on the tasks.
+    tasks = max(1, index.select("bundle", "frame_start").distinct().count() // TASK_FRAMES)
+    return frames.repartition(tasks, "bundle", "frame_start").mapInPandas(
         read,
         "record_id long, url string, record_type string, payload binary, payload_bytes long, "
         "payload_digest string, refers_to long",
