@@ -140,27 +140,27 @@ def best_path(fit: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from at most `sample` rows of text and lang, the same ones in every run.
 
-    Rows without a text or lang are left out. Every language's letter triples
-    and words per script are counted in the tasks and only the counts, one row
-    for each task and language, come to the driver.
+    Rows without a text or lang are left out. Letter triples and words per
+    script are counted in the tasks and added up across them; the driver gets
+    at most one number for each language and triple.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
-                triples, scripts = np.zeros(_TRIPLES, np.int64), np.zeros(len(_SCRIPTS), np.int64)
                 for words in words_of(rows["text"].tolist()):
-                    triples += np.bincount(words.triples, minlength=_TRIPLES)
-                    scripts += np.bincount(scripts_of(words.initials), minlength=len(_SCRIPTS))
-                yield pd.DataFrame({"lang": [lang], "triples": [triples.tobytes()], "scripts": [scripts.tobytes()]})
+                    for kind, found in (("triple", words.triples), ("script", scripts_of(words.initials))):
+                        item, times = np.unique(found, return_counts=True)
+                        yield pd.DataFrame({"lang": lang, "kind": kind, "item": item, "times": times})
 
     usable = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
-    rows = bounded_sample(usable, sample).mapInPandas(count, "lang string, triples binary, scripts binary").toPandas()
+    counted = bounded_sample(usable, sample).mapInPandas(count, "lang string, kind string, item int, times long")
+    rows = counted.groupBy("lang", "kind", "item").agg(F.sum("times").alias("times")).toPandas()
     languages = sorted(set(rows["lang"]))
     triples, scripts = np.zeros((_TRIPLES, len(languages))), np.zeros((len(_SCRIPTS), len(languages)))
-    for lang, of_triples, of_scripts in rows.itertuples(index=False):
-        triples[:, languages.index(lang)] += np.frombuffer(of_triples, np.int64)
-        scripts[:, languages.index(lang)] += np.frombuffer(of_scripts, np.int64)
+    for table, kind in ((triples, "triple"), (scripts, "script")):
+        own = rows[rows["kind"] == kind]
+        table[own["item"], np.searchsorted(languages, own["lang"])] = own["times"]
     share = (triples + 0.1) / (triples + 0.1).sum(axis=0)
     uses = scripts > 0.02 * scripts.sum(axis=0)
     return LanguageModel(languages, np.log(share).astype(np.float32), uses)
