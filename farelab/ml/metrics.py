@@ -26,7 +26,7 @@ def regression_metrics(scored: DataFrame, label: str = "label", prediction: str
     n = F.col("n").cast("double")
     return parts.select(
         F.col("n"),
-        (F.lit(1.0) - F.col("sse") / (F.col("var_y") * n)).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var_y") * n)).alias("r2"),
         (F.col("var_p") + (F.col("mean_p") - F.col("mean_y")) ** 2).alias("explained_variance"),
         (F.col("sae") / n).alias("mae"),
         F.sqrt(F.col("sse") / n).alias("rmse"),

@@ -49,6 +49,11 @@ def scan_lyft_quotes(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_plain_times(raw: DataFrame) -> DataFrame:
+    """Write every collection time in one notation, so that rows which differ only in it are repeats."""
+    return raw.withColumn("currentdate", parse_quote_time("currentdate").cast("string"))
+
+
 def distinct_rows(raw: DataFrame, columns: list[str]) -> DataFrame:
     """Drop exact repeats (files landed twice): equal in every landed column."""
     return raw.select(*columns).dropDuplicates()
@@ -65,7 +70,7 @@ def count_copies(raw: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def dedup_uber_quotes(raw: DataFrame) -> DataFrame:
-    grouped = count_copies(raw, UBER_COLUMNS)
+    grouped = count_copies(with_plain_times(raw), UBER_COLUMNS)
     return grouped.select(
         "request_id",
         "displayname",
@@ -79,7 +84,7 @@ def dedup_uber_quotes(raw: DataFrame) -> DataFrame:
 
 
 def dedup_lyft_quotes(raw: DataFrame) -> DataFrame:
-    grouped = count_copies(raw, LYFT_COLUMNS)
+    grouped = count_copies(with_plain_times(raw), LYFT_COLUMNS)
     return grouped.select(
         "request_id",
         "ridetype",
@@ -171,7 +176,7 @@ def quote_offers(uber_raw: DataFrame, lyft_raw: DataFrame) -> DataFrame:
     Columns: provider, request_id, product, cost (dollars), distance (miles),
     currentdate, surged (null when the surge state is unknown).
     """
-    uber = scan_uber_quotes(distinct_rows(uber_raw, UBER_COLUMNS)).select(
+    uber = scan_uber_quotes(distinct_rows(with_plain_times(uber_raw), UBER_COLUMNS)).select(
         F.lit("uber").alias("provider"),
         "request_id",
         F.col("displayname").alias("product"),
@@ -180,7 +185,7 @@ def quote_offers(uber_raw: DataFrame, lyft_raw: DataFrame) -> DataFrame:
         "currentdate",
         (F.col("surge_multiplier") > 1).alias("surged"),
     )
-    lyft = scan_lyft_quotes(distinct_rows(lyft_raw, LYFT_COLUMNS)).select(
+    lyft = scan_lyft_quotes(distinct_rows(with_plain_times(lyft_raw), LYFT_COLUMNS)).select(
         F.lit("lyft").alias("provider"),
         "request_id",
         F.col("displayname").alias("product"),
@@ -251,12 +256,15 @@ def cost_quantiles_by_product(offers: DataFrame, accuracy: int = 10000) -> DataF
 
 
 def surge_by_hour(offers: DataFrame) -> DataFrame:
-    """How often surge (Uber) or primetime (Lyft) pricing applies per hour of day."""
-    known = offers.where(F.col("currentdate").isNotNull() & F.col("surged").isNotNull())
+    """How often surge (Uber) or primetime (Lyft) pricing applies per hour of day.
+
+    `quotes` counts those whose surge state is known; the share is null if there are none.
+    """
     return (
-        known.groupBy("provider", F.hour("currentdate").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("quotes"), F.count_if("surged").alias("surged"))
-        .withColumn("surged_share", F.col("surged") / F.col("quotes"))
+        offers.where(F.col("currentdate").isNotNull())
+        .groupBy("provider", F.hour("currentdate").alias("hour"))
+        .agg(F.count("surged").alias("quotes"), F.count_if("surged").alias("surged"))
+        .withColumn("surged_share", F.try_divide("surged", "quotes"))
     )
 
 

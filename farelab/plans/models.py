@@ -198,10 +198,9 @@ def quote_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     for service in ("uber", "lyft"):
         model = load_model(spark, trained_paths(spark, data_dir, service).model)
         rows = TRAINING_SETS[service](spark, data_dir)
-        scored = score(model, rows, cfg.MODELS[service], keep=["name", "cost"]).where(
-            F.col("status") == "ok"
-        )
-        gap = F.col("cost") - F.col("prediction")
+        scored = score(model, rows, cfg.MODELS[service], keep=["name", "cost"])
+        # A product that the model has not seen is counted, without a residual.
+        gap = F.when(F.col("status") == "ok", F.col("cost") - F.col("prediction"))
         part = scored.groupBy(F.col("name").alias("product")).agg(
             F.count(F.lit(1)).alias("n"),
             F.avg(gap).alias("mean_residual"),

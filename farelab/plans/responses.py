@@ -80,8 +80,8 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def _collect(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
     """Collect one service's quotes and write the collector's outputs.
 
-    Writes the quotes as comma-separated text with a header and CRLF line
-    ends, one folder per collection date; quarantines invalid requests and unreadable bodies with
+    Writes the quotes as files that the quote ingest reads (comma-separated
+    text with a header and CRLF line ends), one folder per collection date; quarantines invalid requests and unreadable bodies with
     a reason; and lists the valid requests left without an answer.
     """
     root = fresh_dir(spark, data_dir, f"collected-{provider}")
@@ -91,7 +91,7 @@ def _collect(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
     chosen = materialize(resp.chosen_responses(raw), f"{root}/chosen")
     quotes = materialize(resp.collect_quotes(valid, chosen, provider), f"{root}/quotes")
     write_csv(
-        quotes.withColumn("quote_date", F.to_date("currentdate")),
+        quotes.drop("item_index").withColumn("quote_date", F.to_date("currentdate")),
         f"{root}/csv",
         ["quote_date"],
         line_sep="\r\n",

@@ -81,7 +81,8 @@ def curate_hourly_trip_sample(
     out = fresh_dir(spark, data_dir, "curated-sample")
     dated = sample.withColumn("pickup_date", F.to_date("journey_start_time"))
     written = catalog.materialize(dated.repartition("pickup_date"), out, ["pickup_date"])
-    catalog.register_external_table(spark, catalog.table_name("curated_sample", tag), out)
+    if not written.isEmpty():  # a table without files has no schema to register
+        catalog.register_external_table(spark, catalog.table_name("curated_sample", tag), out)
     return written.select(*ops.CURATED_COLUMNS)
 
 
@@ -158,8 +159,8 @@ def distinct_estimate(c: F.Column, kind: str, lg_k: int = 14) -> F.Column:
     """
     if kind in ("double", "float"):
         c = (c + F.lit(0.0)).cast("string")
-    elif kind not in ("bigint", "int", "string"):
-        c = c.cast("string")
+    elif kind not in ("bigint", "int"):
+        c = F.concat(F.lit("="), c.cast("string"))  # a sketch skips empty text
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 
 

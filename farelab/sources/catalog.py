@@ -23,11 +23,22 @@ def table_name(name: str, tag: str) -> str:
     return f"{PREFIX}_{_ident(name)}_{_ident(tag)}"
 
 
+def _plain_path(path: str) -> str:
+    """A path without the scheme of local files, so that both ways to write it are equal."""
+    return re.sub("^file:/*", "/", path).rstrip("/")
+
+
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
-    """Register files at `path` as table `name` (replacing an older entry).
+    """Register files at `path` as table `name` (replacing an entry for another path).
 
     The table is external: dropping or replacing the entry leaves the files.
+    An entry for the same path stays, and so do the statistics kept with it.
     """
+    if spark.catalog.tableExists(name):
+        entry = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if _plain_path(entry.get("Location", "")) == _plain_path(path):
+            spark.catalog.refreshTable(name)
+            return name
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
     return name
@@ -49,7 +60,7 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def insert_rows(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
