@@ -159,7 +159,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = texts.groupBy("root", "first", "second").applyInPandas(
         lambda group: _links_in_blocks(group, words, percent), "a long, b long"
     )
-    roots = stored(connected_components(links), "text_components")
+    # Written first, so that no task runs the comparison and the search for components at once.
+    roots = stored(connected_components(stored(links, "text_links")), "text_components")
     rooted = stored(
         nodes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root")),
         "rooted_texts",
