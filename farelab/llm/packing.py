@@ -26,19 +26,26 @@ GROUP_PIECES = 100_000
 _CACHED_WORDS = 1_000_000
 
 
+@cache
+def tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a file, loaded once in a worker."""
+    return Tokenizer.from_file(path)
+
+
 class TextEncoder:
     """Token ids of texts as little-endian 32-bit bytes, for a word-level BPE vocabulary.
 
     The tokenizer never joins characters across a blank or line end, so each
     stretch between them is encoded once and then looked up. Most stretches
     are plain words with marks behind them; these two parts go straight to the
-    vocabulary's merges. All others take the tokenizer's whole path.
+    vocabulary's merges. All others take the tokenizer's whole path. The known
+    stretches go with the encoder, so one encoder serves one task.
     """
 
     _plain = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*)([!-&(-/:-;=?@*]*)")
 
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {"": b""}
         letters = [*range(0xDF, 0xF7), *range(0xF8, 0x100)]
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -73,12 +80,6 @@ class TextEncoder:
         return b"".join(found)
 
 
-@cache
-def text_encoder(path: str) -> TextEncoder:
-    """One encoder for all tasks of a worker, so that each word is encoded once there."""
-    return TextEncoder(path)
-
-
 def tokenize_pieces(
     docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS, with_ids: bool = True
 ) -> DataFrame:
@@ -93,7 +94,7 @@ def tokenize_pieces(
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(tokenizer_path)
+        encoder = TextEncoder(tokenizer(tokenizer_path))
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part, rows = batch.iloc[low : low + 500], []
