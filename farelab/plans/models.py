@@ -22,8 +22,10 @@ from farelab.ml.training import (
     load_model,
     ridge,
 )
+from farelab.operators.routes import TAXI_LIKE
+from farelab.operators.trips import one_row_per_trip
 from farelab.plans.quotes import lyft_training_set, uber_training_set
-from farelab.plans.trips import taxi_training_set
+from farelab.plans.trips import taxi_training_set, valid_trips
 from farelab.sources.catalog import materialize
 from farelab.sources.tables import FARE_QUERIES, read_table
 from farelab.sources.workspace import fresh_dir, work_dir
@@ -192,6 +194,45 @@ def predict_lyft_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict_job(spark, data_dir, "lyft")
 
 
+def compare_trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid trip's fare beside the uberX and Lyft costs predicted for it, and the cheapest.
+
+    Both models score the same rows one after the other, without surge or
+    primetime, so the trips are read and shuffled once. A model that has not
+    seen its product gives null. Ties go to taxi, then uber.
+    """
+    start = F.col("journey_start_time")
+    out = one_row_per_trip(
+        valid_trips(spark, data_dir).select(
+            "trip_id",
+            F.col("fare_amount").alias("taxi_fare"),
+            F.col("trip_distance").alias("miles"),
+            F.timestamp_diff("SECOND", start, "journey_end_time").alias("seconds"),
+            start.alias("started"),
+        )
+    )
+    trained = trained_all(spark, data_dir, tuple(TAXI_LIKE))
+    for service, product in TAXI_LIKE.items():
+        asked = out.withColumns(
+            {
+                "name": F.lit(product),
+                "distance": F.col("miles"),
+                "duration": F.col("seconds"),
+                "surge_multiplier": F.lit(1.0),
+                "primetime": F.lit(0),
+                "hour": F.hour("started"),
+                "minute": F.minute("started"),
+                "second": F.second("started"),
+            }
+        )
+        scored = score(load_model(spark, trained[service].model), asked, cfg.MODELS[service], keep=out.columns)
+        out = scored.withColumnRenamed("prediction", f"{service}_cost").drop("status")
+    amounts = {s: F.when(~F.isnan(c), F.col(c)) for s, c in (("taxi", "taxi_fare"), ("uber", "uber_cost"), ("lyft", "lyft_cost"))}
+    least = F.least(*amounts.values())
+    cheapest = F.coalesce(*[F.when(amount == least, s) for s, amount in amounts.items()])
+    return out.select("trip_id", "taxi_fare", "uber_cost", "lyft_cost", cheapest.alias("cheapest"))
+
+
 def quote_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap between quoted and predicted cost per service and product."""
     out = None

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelab.operators import quotes as ops
+from farelab.operators import routes
 from farelab.operators import trips as trip_ops
+from farelab.operators.requests import parse_trip_requests, valid_requests
 from farelab.operators.stats import describe_columns
 from farelab.sources.tables import LYFT_QUOTES, TRIP_REQUESTS, UBER_QUOTES, read_table
 from farelab.plans.trips import valid_trips
@@ -131,3 +133,9 @@ def uber_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request quoted by both services: cheapest Uber cost, cheapest Lyft cost, gap."""
     return ops.provider_price_gap(quote_offers(spark, data_dir))
+
+
+def route_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid taxi fares beside quoted uberX and Lyft costs on the same routes."""
+    requests = valid_requests(parse_trip_requests(read_table(spark, data_dir, TRIP_REQUESTS)))
+    return routes.route_price_comparison(valid_trips(spark, data_dir), quote_offers(spark, data_dir), requests)

@@ -187,3 +187,29 @@ def test_quote_predictions_and_residuals_by_brute_force(spark, sf001):
             assert got["n"] == len(gaps)
             assert abs(got["mean_residual"] - sum(gaps) / len(gaps)) < 1e-9
             assert abs(got["mean_abs_residual"] - sum(abs(g) for g in gaps) / len(gaps)) < 1e-9
+
+
+def test_trip_fares_compared_by_brute_force(spark, sf001):
+    report = models.fare_model_report(spark, sf001).collect()
+    trips = {r["trip_id"]: r for r in models.valid_trips(spark, sf001).collect()}
+    rows = models.compare_trip_fares(spark, sf001).collect()
+    assert sorted(r["trip_id"] for r in rows) == sorted(trips)
+    for service, product in (("uber", "uberX"), ("lyft", "Lyft")):
+        weights = {r["feature"]: r["weight"] for r in report if r["model"] == service}
+        for row in rows:
+            trip = trips[row["trip_id"]]
+            start = trip["journey_start_time"]
+            values = {
+                "duration": (trip["journey_end_time"] - start).total_seconds() // 1,
+                "distance": trip["trip_distance"],
+                "surge_multiplier": 1,
+                "primetime": 0,
+                "hour": start.hour,
+                "minute": start.minute,
+                "second": start.second,
+            }
+            expect = _by_weights(weights, {k: values[k] for k in FEATURES[service]}, product)
+            assert abs(row[f"{service}_cost"] - expect) < 1e-8
+    for row in rows:
+        costs = {"taxi": row["taxi_fare"], "uber": row["uber_cost"], "lyft": row["lyft_cost"]}
+        assert row["cheapest"] == min(costs, key=costs.get)
