@@ -209,7 +209,7 @@ def upsert_curated_trips(spark: SparkSession, data_dir: str, batches: list[DataF
     By default the whole raw trip table is one batch. Re-running adds
     nothing twice: every trip_id keeps exactly one row.
     """
-    path = f"{work_dir(spark, data_dir)}/curated_trips"
+    path = f"{work_dir(spark, data_dir)}/trips_by_key"
     if batches is None:
         batches = [raw_trips(spark, data_dir)]
     table = None

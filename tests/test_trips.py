@@ -1,8 +1,10 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from farelab.operators import trips as ops
+from farelab.operators import merge
 from farelab.operators.merge import merge_by_key
 from farelab.operators.ordering import with_positions
 from tests.rows import trips
@@ -90,14 +92,48 @@ def test_merge_is_idempotent_and_order_free(spark, tmp_path):
     p1, p2 = str(tmp_path / "t1"), str(tmp_path / "t2")
     merge_by_key(spark, first, p1, "trip_id", buckets=4)
     merge_by_key(spark, second, p1, "trip_id", buckets=4)
-    merge_by_key(spark, second, p1, "trip_id", buckets=4)
+    one = merge_by_key(spark, second, p1, "trip_id", buckets=4)
     merge_by_key(spark, second, p2, "trip_id", buckets=4)
-    merge_by_key(spark, first, p2, "trip_id", buckets=4)
-    a = sorted(tuple(r) for r in spark.read.parquet(p1).select("trip_id", "v").collect())
-    b = sorted(tuple(r) for r in spark.read.parquet(p2).select("trip_id", "v").collect())
+    other = merge_by_key(spark, first, p2, "trip_id", buckets=4)
+    a = sorted(tuple(r) for r in one.select("trip_id", "v").collect())
+    b = sorted(tuple(r) for r in other.select("trip_id", "v").collect())
     assert a == b == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_merge_replaces_rows_and_keeps_one_without_a_key(spark, tmp_path):
+    schema, path = "trip_id bigint, v string", str(tmp_path / "t")
+    merge_by_key(spark, spark.createDataFrame([(1, "a"), (2, "a"), (None, "a")], schema), path, "trip_id", buckets=4)
+    merged = merge_by_key(spark, spark.createDataFrame([(2, "b"), (None, "b")], schema), path, "trip_id", buckets=4)
+    assert {tuple(r) for r in merged.collect()} == {(1, "a"), (2, "b"), (None, "b")}
+    assert merged.count() == 3
+    nothing = merge_by_key(spark, spark.createDataFrame([], schema), path, "trip_id", buckets=4)
+    assert nothing.count() == 3
+
+
+@pytest.mark.parametrize("stop_at", ["data", "versions"])
+@pytest.mark.parametrize("finished_before", [0, 1])
+def test_interrupted_merge_changes_nothing(spark, tmp_path, monkeypatch, stop_at, finished_before):
+    schema, path = "trip_id bigint, v string", str(tmp_path / "t")
+    first = spark.createDataFrame([(1, "a"), (2, "a")], schema)
+    second = spark.createDataFrame([(2, "b"), (3, "b")], schema)
+    if finished_before:
+        merge_by_key(spark, first, path, "trip_id", buckets=4)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        if stop_at == "data":
+            patched.setattr(type(spark), "createDataFrame", stop)
+        else:
+            patched.setattr(merge, "touch", stop)
+        with pytest.raises(InterruptedError):
+            merge_by_key(spark, second, path, "trip_id", buckets=4)
+    third = spark.createDataFrame([(4, "c")], schema)
+    merged = merge_by_key(spark, third, path, "trip_id", buckets=4)
+    assert {tuple(r) for r in merged.collect()} == {(4, "c")} | ({(1, "a"), (2, "a")} if finished_before else set())
+
+
 def test_quality_counts_cover_every_rule(spark):
     rows = [dict(trip_id=1), dict(trip_id=1), dict(trip_id=2, tpep_pickup_datetime="2014-12-31 23:00:00",
                                                   tpep_dropoff_datetime="2014-12-31 23:10:00"),
