@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 PREFIX = "farelab"
 
@@ -28,11 +29,14 @@ def _plain_path(path: str) -> str:
     return re.sub("^file:/*", "/", path).rstrip("/")
 
 
-def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
+def register_external_table(
+    spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema: T.StructType | None = None
+) -> str:
     """Register files at `path` as table `name` (replacing an entry for another path).
 
     The table is external: dropping or replacing the entry leaves the files.
     An entry for the same path stays, and so do the statistics kept with it.
+    Without a `schema` the columns are read from the files, so there must be one.
     """
     if spark.catalog.tableExists(name):
         entry = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
@@ -40,7 +44,8 @@ def register_external_table(spark: SparkSession, name: str, path: str, fmt: str
             spark.catalog.refreshTable(name)
             return name
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema) if schema else ""
+    spark.sql(f"CREATE TABLE {name} {columns and f'({columns})'} USING {fmt} LOCATION '{path}'")
     return name
 
 
