@@ -45,7 +45,7 @@ FREEDOM = {
 EXCEPTION_FREEDOM = 0.75
 
 _PRIORITY = {"with": 3, "and": 2, "or": 1}
-_TOKEN = re.compile(r"[()]|[a-z0-9][a-z0-9.+-]*")
+_TOKEN = re.compile(r"[()\n]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 _NO_WORD = bytes(
     ord(" ") if c < 48 or 58 <= c <= 64 or 91 <= c <= 96 or 123 <= c <= 127 else c + 32 if 65 <= c <= 90 else c
     for c in range(256)
@@ -58,8 +58,8 @@ def license_name(identifier: str) -> str:
     return re.sub(r"\.0$", "", name)
 
 
-def parse_expression(text: str) -> list[str]:
-    """The expression at the start of a text in postfix order.
+def parse_expression(text: str, start: int = 0) -> list[str]:
+    """The expression that a text has from `start` to the end of the line, in postfix order.
 
     Reading ends where the text stops being an expression, so words after it
     do no harm; a trailing operator and an open bracket are dropped.
@@ -67,7 +67,10 @@ def parse_expression(text: str) -> list[str]:
     output: list[str] = []
     operators: list[str] = []
     operand_next = True
-    for token in _TOKEN.findall(text.lower()):
+    for match in _TOKEN.finditer(text, start):
+        token = match[0].lower()
+        if token == "\n":
+            break
         if operand_next and token == "(":
             operators.append(token)
         elif operand_next and token not in _PRIORITY and token != ")":
@@ -133,7 +136,7 @@ def scan_text(text: str | None, notices: ahocorasick.Automaton, tags: ahocorasic
     expressions = []
     plain = raw.lower().decode("latin-1")
     for end, _ in tags.iter(plain):
-        postfix = parse_expression(plain[end + 1 : end + 1001].partition("\n")[0])
+        postfix = parse_expression(plain, end + 1)
         names, free = evaluate(postfix)
         if names:
             labels |= names

@@ -193,6 +193,8 @@ def test_licenses(spark, no_docs):
         "mit", "apache-2.0", "gpl-2.0", "some-exception", "with", "and", "or",
     ]
     assert evaluate(parse_expression("(MIT OR GPL-3.0-only) AND CC-BY-NC-4.0"))[0] == {"mit", "gpl-3", "cc-by-nc-4"}
+    many = " OR ".join(["MIT"] * 500 + ["ISC"])  # however long it is
+    assert evaluate(parse_expression(f"tag: {many}\nAND BSD", 4))[0] == {"mit", "isc"}
     texts = ["x Under the MIT-License; under the mit license", "SPDX-License-Identifier: MIT OR ISC\nx", "under the mit licenses", None]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     a, b, c, d = sorted(scan_licenses(frame).collect())
