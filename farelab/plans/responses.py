@@ -88,10 +88,10 @@ def _collect(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
     parsed = materialize(parsed_requests(spark, data_dir), f"{root}/requests")
     valid = req.valid_requests(parsed)
     raw = responses(spark, data_dir).where(F.col("provider") == provider)
-    chosen = materialize(resp.chosen_responses(raw), f"{root}/chosen")
+    chosen = materialize(resp.chosen_responses(raw).drop("body"), f"{root}/chosen")
     quotes = materialize(resp.collect_quotes(valid, chosen, provider), f"{root}/quotes")
     write_csv(
-        quotes.drop("item_index").withColumn("quote_date", F.to_date("currentdate")),
+        quotes.drop("item_index").withColumn("quote_date", F.to_date("currentdate")).hint("rebalance", "quote_date"),
         f"{root}/csv",
         ["quote_date"],
         line_sep="\r\n",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from farelab.plans import quotes, trips
+from farelab.plans import quotes, responses, trips
 
 
 def _plan(df) -> str:
@@ -41,6 +41,12 @@ def test_cheapest_quote_aggregates_before_the_shuffle(spark, sf001):
     assert "partial_min" in plan[exchange:]
 
 
+def test_choosing_answers_shuffles_one_copy_of_their_text(spark, sf001):
+    plan = _plan(responses.lookup_quotes(spark, sf001))
+    (carried,) = re.findall(r"partial_max_by\(struct\(([^)]*)\)", plan)
+    assert carried.count("body#") == 1 and "items" not in carried
+
+
 def test_services_are_scored_in_one_scan(spark, sf001):
     from farelab.ml.scoring import score_services
     from farelab.ml.settings import MODELS
