@@ -133,4 +133,5 @@ def shingle_sets(texts: list[str | None], words: int) -> Iterator[tuple[int, np.
             values[start:end].sort()
         fresh[1:] = values[1:] != values[:-1]
         fresh[(ends - sizes)[sizes > 0]] = True
-        yield first, values[fresh], np.concatenate([[0], np.cumsum(fresh)[ends - 1] * (ends > 0)])
+        kept = np.concatenate([[0], np.cumsum(fresh)])
+        yield first, values[fresh], kept[np.concatenate([[0], ends])]

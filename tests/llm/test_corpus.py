@@ -25,6 +25,7 @@ from farelab.llm.near_texts import near_duplicates, without_near_duplicates
 from farelab.llm.near_vectors import near_duplicate_vectors
 from farelab.llm.packing import pack_documents, sum_of_squares_packing
 from farelab.llm.quality import fit_quality, score_quality
+from farelab.llm.shingles import shingle_sets
 from farelab.llm.slots import balanced_map, rebalanced_map, shard_records
 from farelab.llm.store import new_folder
 from farelab.llm.warc import list_frames, read_archives, read_record, write_archives
@@ -69,6 +70,13 @@ def test_near_duplicates_match_all_pairs(spark, docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_texts_without_words_have_no_shingle(spark):
+    rows = [r for r in near_duplicates(spark.createDataFrame([(1, None)], "doc_id long, text string"), 3, 85).collect()]
+    assert [tuple(r) for r in rows] == [(1, 0, 1, True)]
+    groups = list(shingle_sets(["a b " * 300_000, "", None], 3))  # the long text is hashed apart from the empty ones
+    assert [(first, bounds.tolist()) for first, _, bounds in groups] == [(0, [0, 2]), (1, [0, 0, 0])]
+
+
 def test_one_document_of_each_group_stays(docs):
     left = without_near_duplicates(docs)
     assert left.columns == docs.columns
