@@ -10,6 +10,7 @@ import hashlib
 import os
 import re
 import zlib
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from farelab.llm.fingerprints import edit_robustness, fingerprints, likeness
 from farelab.llm.languages import best_path, fit_languages, label_languages
 from farelab.llm.licenses import evaluate, parse_expression, scan_licenses
 from farelab.llm.members import with_possible_member
-from farelab.llm.mixing import mix_sources, one_period, whole_weights
+from farelab.llm.mixing import mix_sources, plan_turns
 from farelab.llm.near_texts import near_duplicates, without_near_duplicates
 from farelab.llm.near_vectors import near_duplicate_vectors
 from farelab.llm.packing import pack_documents, sum_of_squares_packing
@@ -139,13 +140,27 @@ def test_shards_are_even_and_maps_edited(spark, docs, no_docs):
     assert shard_records(docs, folder, 3).count() == 11 and shard_records(no_docs, folder, 3).count() == 0
 
 
-def test_periods_keep_every_source_within_a_block():
-    turns = whole_weights({"a": 5, "b": 3.3, "c": 1, "d": 0.2}, 200)
-    given = one_period(turns)
-    assert sorted(t for own in given.values() for t in own) == list(range(200))
-    for source, own in given.items():
-        had = np.searchsorted(own, np.arange(1, 201) - 0.5)
-        assert np.abs(had - np.arange(1, 201) * turns[source] / 200).max() < 1
+def test_turns_keep_every_source_within_a_block():
+    for weights in ({"a": 50, "b": 33, "c": 10, "d": 2}, {"a": 1999, "b": 1}, {str(i): 1 + i % 7 for i in range(1200)}):
+        plan = list(islice(plan_turns(weights, dict.fromkeys(weights, 10**6)), 20_000))
+        assert [turn for _, _, turn, _ in plan] == list(range(20_000))
+        for source, weight in list(weights.items())[:50]:
+            own = [turn for s, _, turn, _ in plan if s == source]
+            had = np.searchsorted(own, np.arange(1, 20_001) - 0.5)
+            assert np.abs(had - np.arange(1, 20_001) * weight / sum(weights.values())).max() < 1
+
+
+def test_small_source_keeps_its_share_while_others_run_out():
+    weights = {"small": 1, "large": 60} | {f"s{i:02}": 1 for i in range(39)}
+    blocks = {"small": 50, "large": 9000} | {f"s{i:02}": i + 1 for i in range(39)}
+    plan = list(plan_turns(weights, blocks))
+    assert sorted((s, k) for s, k, _, _ in plan) == sorted((s, k) for s, n in blocks.items() for k in range(n))
+    share, had = 0.0, 0
+    for source, _, turn, phase in plan[:3000]:
+        left = [s for s in blocks if s not in {"large", "small"} and blocks[s] > phase]
+        share, had = share + 1 / (61 + len(left)), had + (source == "small")
+        assert abs(had - share) < 2
+    assert [s for s, _, _, _ in plan_turns({"a": 0, "b": 1}, {"a": 1, "b": 2})] == ["b", "b", "a"]
 
 
 def test_mix_holds_weights_and_all_rows(spark, docs, no_docs):
