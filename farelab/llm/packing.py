@@ -21,8 +21,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Tokens of a sequence, and the id that ends each document.
 SEQUENCE_TOKENS, END_ID = 2048, 0
-#: Pieces that are packed together.
-GROUP_PIECES = 100_000
+#: Pieces that are packed together without their ids, and bytes of text that are packed together with them.
+GROUP_PIECES, GROUP_BYTES = 100_000, 1 << 24
 _CACHED_WORDS = 1_000_000
 
 
@@ -167,11 +167,11 @@ def pack_pieces(pieces: DataFrame, group: Column, tokens: int = SEQUENCE_TOKENS)
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS, with_ids: bool = False, in_order: bool = False
+    docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS, with_ids: bool = True, in_order: bool = False
 ) -> DataFrame:
     """Tokenize all documents and pack them; see `tokenize_pieces` and `pack_pieces`.
 
-    Documents are dealt to groups of about `GROUP_PIECES` by hash or, with
+    Documents are dealt to groups by hash or, with
     `in_order`, packed with those that are read by the same task, so that
     sequences keep the mix of sources that the files have. An empty or null
     text is one piece that holds only the end mark; repeated rows are packed as
@@ -180,5 +180,8 @@ def pack_documents(
     pieces = tokenize_pieces(docs, tokenizer_path, tokens, with_ids)
     if in_order:
         return pack_pieces(pieces, F.spark_partition_id(), tokens)
-    groups = max(1, round(docs.count() / GROUP_PIECES))
-    return pack_pieces(pieces, F.pmod(F.xxhash64("doc_id", "ids_crc32", "piece"), F.lit(groups)), tokens)
+    if with_ids:
+        groups = round((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / GROUP_BYTES)
+    else:
+        groups = round(docs.count() / GROUP_PIECES)
+    return pack_pieces(pieces, F.pmod(F.xxhash64("doc_id", "ids_crc32", "piece"), F.lit(max(1, groups))), tokens)

@@ -101,6 +101,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sequences of 2048 tokens."""
+    """Where all documents lie in sequences of 2048 tokens, without the tokens themselves."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), path)
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), path, with_ids=False)

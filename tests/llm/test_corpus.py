@@ -265,6 +265,7 @@ def test_packing_covers_all_ids(spark, docs, no_docs):
         ends = sequence.sort_values("offset")
         assert ends["offset"].tolist() == [0, *ends["length"].cumsum().tolist()[:-1]] and ends["length"].sum() <= 2048
     assert pack_documents(no_docs, path).count() == 0
+    assert "ids" in pack_documents(docs, path).columns and "ids" not in pack_documents(docs, path, with_ids=False).columns
     lengths = np.random.default_rng(2).integers(1, 1500, 3000)
     sequence, _ = sum_of_squares_packing(lengths, 2048)
     assert sequence.max() + 1 <= 1.01 * lengths.sum() / 2048
