@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 #: Tokens of a sequence, and the id that ends each document.
 SEQUENCE_TOKENS, END_ID = 2048, 0
 #: Pieces that are packed together without their ids, and bytes of text that are packed together with them.
-GROUP_PIECES, GROUP_BYTES = 100_000, 1 << 24
+GROUP_PIECES, GROUP_BYTES = 100_000, 1 << 22
 _CACHED_WORDS = 1_000_000
 
 
@@ -81,35 +82,39 @@ class TextEncoder:
 
 
 def tokenize_pieces(
-    docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS, with_ids: bool = True
+    docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS, with_ids: bool = True, place: str | None = None
 ) -> DataFrame:
     """The token ids of each document and its end mark, cut only if longer than `tokens`.
 
-    Takes doc_id (long) and text (null: empty); other columns are ignored.
+    Takes doc_id (long) and text (null: empty); other columns are ignored,
+    but the long column that `place` names is kept as place.
     Returns one row per piece: doc_id, piece (from 0), start (the document's
     ids before it), length, ids_crc32 (of the ids as little-endian 32-bit
     numbers) and, unless `with_ids` is false, ids.
     """
     end = np.array([END_ID], dtype="<u4").tobytes()
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids, *["place"] * bool(place)]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = TextEncoder(tokenizer(tokenizer_path))
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part, rows = batch.iloc[low : low + 500], []
-                for doc_id, text in zip(part["doc_id"], part["text"]):
+                for doc_id, text, *at_place in part.itertuples(index=False):
                     own = encoder.encode(text or "") + end
                     for piece, at in enumerate(range(0, len(own), 4 * tokens)):
                         cut = own[at : at + 4 * tokens]
-                        row = (doc_id, piece, at // 4, len(cut) // 4, zlib.crc32(cut))
-                        rows.append((*row, np.frombuffer(cut, dtype="<i4")) if with_ids else row)
+                        ids = [np.frombuffer(cut, dtype="<i4")] if with_ids else []
+                        rows.append((doc_id, piece, at // 4, len(cut) // 4, zlib.crc32(cut), *ids, *at_place))
                 pieces = pd.DataFrame(rows, columns=names)
                 yield pieces.assign(doc_id=pieces["doc_id"].astype("Int64"))
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+    places = [F.col(place).cast("long").alias("place")] if place else []
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *places).mapInPandas(
         encode,
-        "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids,
+        "doc_id long, piece int, start long, length long, ids_crc32 long"
+        + ", ids array<int>" * with_ids
+        + ", place long" * bool(place),
     )
 
 
@@ -148,38 +153,51 @@ def pack_pieces(pieces: DataFrame, group: Column, tokens: int = SEQUENCE_TOKENS)
     Pieces of one value of `group` are packed together, so a group bounds a
     task's memory, and each group may leave one sequence or so half empty.
     Adds sequence_id (unique over all groups) and offset (a piece's place in
-    its sequence, from 0 and without gaps).
+    its sequence, from 0 and without gaps). Sequences are numbered by group and
+    then by the place (if pieces have one) or the doc_id of their first piece.
     """
-    names = [*pieces.columns, "sequence_id", "offset"]
-
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable")
-        sequence, offset = sum_of_squares_packing(rows["length"].to_numpy(), tokens)
-        first = np.int64(rows["pack_group"].iat[0]) << np.int64(32)
-        return rows.assign(sequence_id=first + sequence, offset=offset)[names]
+    names = pieces.columns
+    order = [*["place"] * ("place" in pieces.columns), "doc_id", "piece", "ids_crc32"]
+
+    def pack(rows: pa.Table) -> pa.Table:
+        # Only the short columns are sorted; the ids stay where they are.
+        keys = rows.select([*order, "length"]).to_pandas().sort_values(order, kind="stable")
+        sequence, offset = sum_of_squares_packing(keys["length"].to_numpy(), tokens)
+        openers = sequence[offset == 0]
+        number = np.empty(len(openers), dtype=np.int64)
+        number[openers] = np.arange(len(openers))
+        first = rows["pack_group"][0].as_py() << 32
+        placed = pd.DataFrame({"sequence_id": first + number[sequence], "offset": offset}, index=keys.index).sort_index()
+        columns = [rows[n] for n in names] + [pa.array(placed[n].to_numpy()) for n in placed]
+        return pa.table(columns, names=[*names, *placed])
 
     schema = ", ".join(f"{n} {t}" for n, t in pieces.dtypes)
     return (
         pieces.withColumn("pack_group", group.cast("long"))
         .groupBy("pack_group")
-        .applyInPandas(pack, f"{schema}, sequence_id long, offset long")
+        .applyInArrow(pack, f"{schema}, sequence_id long, offset long")
     )
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS, with_ids: bool = True, in_order: bool = False
+    docs: DataFrame,
+    tokenizer_path: str,
+    tokens: int = SEQUENCE_TOKENS,
+    with_ids: bool = True,
+    place: str | None = None,
 ) -> DataFrame:
     """Tokenize all documents and pack them; see `tokenize_pieces` and `pack_pieces`.
 
-    Documents are dealt to groups by hash or, with
-    `in_order`, packed with those that are read by the same task, so that
-    sequences keep the mix of sources that the files have. An empty or null
-    text is one piece that holds only the end mark; repeated rows are packed as
-    often as they occur; an empty table gives no rows.
+    Documents are dealt to groups by hash. If `place` names a column with each
+    document's place in an order, counted in bytes of text, a group is a
+    stretch of `GROUP_BYTES` of that order instead, and sequences are numbered
+    along it, so that they keep its mix of sources. An empty or null text is one
+    piece that holds only the end mark; repeated rows are packed as often as
+    they occur; an empty table gives no rows.
     """
-    pieces = tokenize_pieces(docs, tokenizer_path, tokens, with_ids)
-    if in_order:
-        return pack_pieces(pieces, F.spark_partition_id(), tokens)
+    pieces = tokenize_pieces(docs, tokenizer_path, tokens, with_ids, place)
+    if place:
+        return pack_pieces(pieces, F.floor(F.col("place") / GROUP_BYTES), tokens)
     if with_ids:
         groups = round((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / GROUP_BYTES)
     else:

@@ -24,7 +24,7 @@ from farelab.llm.members import with_possible_member
 from farelab.llm.mixing import mix_sources, plan_turns
 from farelab.llm.near_texts import near_duplicates, without_near_duplicates
 from farelab.llm.near_vectors import near_duplicate_vectors
-from farelab.llm.packing import pack_documents, sum_of_squares_packing
+from farelab.llm.packing import GROUP_BYTES, pack_documents, sum_of_squares_packing
 from farelab.llm.quality import fit_quality, score_quality
 from farelab.llm.shingles import shingle_sets
 from farelab.llm.slots import balanced_map, rebalanced_map, shard_records
@@ -269,3 +269,15 @@ def test_packing_covers_all_ids(spark, docs, no_docs):
     lengths = np.random.default_rng(2).integers(1, 1500, 3000)
     sequence, _ = sum_of_squares_packing(lengths, 2048)
     assert sequence.max() + 1 <= 1.01 * lengths.sum() / 2048
+
+
+def test_packing_keeps_a_given_order(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i * 7919 % 3000, words(i, 20 + i % 200), i * 20_000) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place long")
+    got = pack_documents(docs.repartition(1), path, place="place").toPandas()
+    assert sorted(got["doc_id"]) == list(range(3000)) and got["ids"].map(len).equals(got["length"].astype("int64"))
+    first = got[got["offset"] == 0].sort_values("sequence_id")
+    assert first["place"].is_monotonic_increasing
+    spread = got.groupby("sequence_id")["place"].agg(lambda x: x.max() - x.min())
+    assert len(spread) > 100 and spread.max() < GROUP_BYTES
