@@ -32,6 +32,10 @@ UNKNOWN = "und"
 SAMPLE = 10_000
 #: What a change of language costs, in natural logarithms of probability.
 SWITCH_PENALTY = 12.0
+#: Labelled texts that show how well texts usually fit; from so many letters on, longer texts vary no less.
+FIT_SAMPLE, STEADY_LETTERS = 2_000, 50
+#: How many times the usual deviation a text may fit worse than usual, and the least deviation for one letter.
+MOST_DEVIATIONS, LEAST_DEVIATION = 8.0, 2.5
 _TRIPLES = 1 << 16
 _CHARS_AT_ONCE, _PATH_CHARS = 1 << 20, 1 << 22
 
@@ -166,9 +170,12 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     return LanguageModel(languages, np.log(share).astype(np.float32), uses)
 
 
+_NO_LETTER = (UNKNOWN, 0.0, [], 0, None)
+
+
 def _label(texts: list[str | None], model: LanguageModel, penalty: float) -> list[tuple]:
-    """lang_pred, score and spans of each text."""
-    found: list[tuple] = [(UNKNOWN, 0.0, [])] * len(texts)
+    """lang_pred, score, spans, letters and fit of each text."""
+    found: list[tuple] = [_NO_LETTER] * len(texts)
     groups = [(model.fit_of(w), np.diff(np.append(w.bounds, len(w.triples))), w.places, w.texts) for w in words_of(texts)]
     if not sum(len(g[0]) for g in groups):
         return found
@@ -177,27 +184,31 @@ def _label(texts: list[str | None], model: LanguageModel, penalty: float) -> lis
     path = best_path(fit, bounds, penalty)
     per_text = np.zeros((len(texts), len(model.languages)))
     np.add.at(per_text, (owner, path), letters)
+    fits = np.bincount(owner, fit[np.arange(len(fit)), path], len(texts))
     for i in np.flatnonzero(np.diff(bounds)):
         own, at = path[bounds[i] : bounds[i + 1]], places[bounds[i] : bounds[i + 1]]
         fresh = np.flatnonzero(np.diff(own, prepend=-1))
         spans = [{"start": int(at[k]), "lang": model.languages[own[k]]} for k in fresh]
         most = per_text[i].argmax()
-        found[i] = (model.languages[most], per_text[i, most] / per_text[i].sum(), spans)
+        all_letters = per_text[i].sum()
+        found[i] = (model.languages[most], per_text[i, most] / all_letters, spans, int(all_letters), fits[i] / all_letters)
     return found
 
 
 def label_languages(text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Column:
-    """The languages of a text: a struct of lang_pred, score and spans.
+    """The languages of a text: a struct of lang_pred, score, spans, letters and fit.
 
     spans has the first character and the language of each stretch; a stretch
     ends where the next one starts. lang_pred is the language with most
-    letters, score its share of them. A text that is null or has no letter gets `und`, 0 and
-    no span, and so does every text if no language was learned.
+    letters, score its share of them. letters counts all letters, and fit is
+    their mean log probability in the languages of their stretches. A text that
+    is null or has no letter gets `und`, 0, no span, 0 and null, and so does
+    every text if no language was learned.
     """
 
     def label(batch: pd.Series) -> pd.DataFrame:
         texts = batch.tolist()
-        found: list[tuple] = [(UNKNOWN, 0.0, [])] * len(texts)
+        found: list[tuple] = [_NO_LETTER] * len(texts)
         # Texts of like length go side by side, so that few steps have few texts.
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i] or ""))
         part = np.cumsum([len(texts[i] or "") for i in order]) // _PATH_CHARS
@@ -205,7 +216,39 @@ def label_languages(text: Column, model: LanguageModel, penalty: float = SWITCH_
             own = [order[i] for i in np.flatnonzero(part == k)]
             for i, labelled in zip(own, _label([texts[i] for i in own], model, penalty)):
                 found[i] = labelled
-        return pd.DataFrame(found, columns=["lang_pred", "score", "spans"])
+        return pd.DataFrame(found, columns=["lang_pred", "score", "spans", "letters", "fit"])
 
-    schema = "lang_pred string, score double, spans array<struct<start: long, lang: string>>"
+    schema = "lang_pred string, score double, spans array<struct<start: long, lang: string>>, letters long, fit double"
     return F.pandas_udf(label, schema)(text)
+
+
+def _steadiness(letters: Column) -> Column:
+    """How steady the fit of a text is: its variance falls with the letters, down to a limit."""
+    return 1 / (1 / letters + 1 / F.lit(STEADY_LETTERS))
+
+
+def usual_fits(labelled: DataFrame, model: LanguageModel, sample: int = FIT_SAMPLE) -> dict[str, tuple[float, float]]:
+    """How well labelled texts fit each language: the mean, and the deviation for one letter."""
+    usable = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
+    found = bounded_sample(usable, sample).select(label_languages(F.col("text"), model).alias("x")).where("x.letters > 0")
+    weight, fit = _steadiness(F.col("x.letters")), F.col("x.fit")
+    sums = found.groupBy("x.lang_pred").agg(
+        F.count("*").alias("n"), F.sum(weight).alias("w"), F.sum(weight * fit).alias("wf"), F.sum(weight * fit * fit).alias("wff")
+    )
+    return {
+        r["lang_pred"]: (r["wf"] / r["w"], max(LEAST_DEVIATION, max(0.0, (r["wff"] - r["wf"] ** 2 / r["w"]) / r["n"]) ** 0.5))
+        for r in sums.collect()
+    }
+
+
+def fits_known(language: Column, usual: dict[str, tuple[float, float]]) -> Column:
+    """Whether a text labelled by `label_languages` fits its language about as well as labelled texts do.
+
+    Texts in other languages or scripts are labelled with the nearest learned
+    language, but their letters are far less probable in it.
+    """
+    fits = F.lit(False)
+    for lang, (mean, deviation) in usual.items():
+        far = (mean - language["fit"]) * F.sqrt(_steadiness(language["letters"]))
+        fits = F.when(language["lang_pred"] == lang, far <= MOST_DEVIATIONS * deviation).otherwise(fits)
+    return F.coalesce(fits, F.lit(False))

@@ -15,10 +15,11 @@ from itertools import islice
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farelab.llm.fingerprints import edit_robustness, fingerprints, likeness
-from farelab.llm.languages import best_path, fit_languages, label_languages
+from farelab.llm.languages import best_path, fit_languages, fits_known, label_languages, usual_fits
 from farelab.llm.licenses import evaluate, parse_expression, scan_licenses
 from farelab.llm.members import with_possible_member
 from farelab.llm.mixing import mix_sources, plan_turns
@@ -281,3 +282,18 @@ def test_packing_keeps_a_given_order(spark):
     assert first["place"].is_monotonic_increasing
     spread = got.groupby("sequence_id")["place"].agg(lambda x: x.max() - x.min())
     assert len(spread) > 100 and spread.max() < GROUP_BYTES
+
+
+def test_texts_of_unlearned_languages_do_not_fit(spark):
+    def made(alphabet: str, seed: int, n: int) -> str:
+        rng = np.random.default_rng(seed)
+        return " ".join("".join(rng.choice(list(alphabet), 5)) for _ in range(n))
+
+    rows = [(made("etaoin" if i % 2 else "srhldu", i, 5 + i), "ab"[i % 2]) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    model = fit_languages(labelled)
+    texts = [made("etaoin", 900, 8), made("srhldu", 901, 300), made("zxqvkj", 902, 20), "это текст на другом языке", "12"]
+    language = label_languages(F.col("text"), model)
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = frame.select("i", fits_known(language, usual_fits(labelled, model)).alias("x")).orderBy("i").collect()
+    assert [r.x for r in got] == [True, True, False, False, False]
