@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from farelab.llm import packing
 from farelab.llm.fingerprints import edit_robustness
+from farelab.llm.frequent_lines import drop_frequent_lines
 from farelab.llm.languages import fit_languages, label_languages
+from farelab.llm.lexical_search import search_documents
 from farelab.llm.licenses import scan_licenses
 from farelab.llm.mixing import mix_sources
 from farelab.llm.near_texts import near_duplicates
@@ -104,3 +106,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where all documents lie in sequences of 2048 tokens, without the tokens themselves."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(read_table(spark, data_dir, "documents"), path, with_ids=False)
+
+
+def documents_without_frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that ten or more of them share, as a digest of what is left."""
+    cleaned = drop_frequent_lines(read_table(spark, data_dir, "documents"), 10, columns=["doc_id"])
+    return cleaned.select("doc.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
