@@ -148,5 +148,6 @@ def drop_frequent_lines(docs: DataFrame, least: int = 10, columns: list[str] | N
     found = asked.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part")).applyInPandas(look_up, "key long, line long")
     frequent = stored(found.groupBy("key").agg(F.collect_set("line").alias("frequent")), "frequent_lines")
     rows = docs.select(F.struct(*(columns or docs.columns)).alias("doc"), F.col("text").alias("whole"), key.alias("key"))
-    cleaned = rows.join(frequent, "key", "left").select("doc", _without(F.col("whole"), F.col("frequent")).alias("rest"))
+    # Texts are shuffled at every size: what the lines take grows with the corpus, so they are never broadcast.
+    cleaned = rows.join(frequent.hint("shuffle_hash"), "key", "left").select("doc", _without(F.col("whole"), F.col("frequent")).alias("rest"))
     return cleaned.select("doc", "rest.text", "rest.n_lines", "rest.n_dropped")
