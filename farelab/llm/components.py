@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelab.llm.memory import lean
 from farelab.llm.store import stored
 
 
@@ -66,7 +67,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has the columns a and b, both long and not null; repeated links,
     links to itself and an empty table are fine.
     """
-    links = links.where("a <> b").mapInPandas(_forests, "a long, b long").distinct()
+    links = links.where("a <> b").mapInPandas(lean(_forests), "a long, b long").distinct()
     links = stored(links, "links")
     before = None
     while (now := _state(links)) != before:

@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelab.llm.sampling import bounded_sample
+from farelab.llm.memory import lean
+from farelab.llm.sampling import sample_of_each
 
 #: First code points of ranges and their scripts; a range ends where the next one starts.
 SCRIPT_RANGES = [
@@ -28,12 +29,12 @@ SCRIPT_RANGES = [
     (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"), (0x20000, "han"), (0x32000, "other"),
 ]
 UNKNOWN = "und"
-#: Labelled texts that the letter triples are counted in, at most.
-SAMPLE = 10_000
+#: Labelled texts of each language that the letter triples are counted in, at most.
+SAMPLE = 2_500
 #: What a change of language costs, in natural logarithms of probability.
 SWITCH_PENALTY = 12.0
-#: Labelled texts that show how well texts usually fit; from so many letters on, longer texts vary no less.
-FIT_SAMPLE, STEADY_LETTERS = 2_000, 50
+#: Labelled texts of each language that show how well texts usually fit; from so many letters on, longer texts vary no less.
+FIT_SAMPLE, STEADY_LETTERS = 500, 50
 #: How many times the usual deviation a text may fit worse than usual, and the least deviation for one letter.
 MOST_DEVIATIONS, LEAST_DEVIATION = 8.0, 2.5
 _TRIPLES = 1 << 16
@@ -142,7 +143,7 @@ def best_path(fit: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray
 
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from at most `sample` rows of text and lang, the same ones in every run.
+    """Learn from at most `sample` rows of text and lang for each language, the same ones in every run.
 
     Rows without a text or lang are left out. Letter triples and words per
     script are counted in the tasks and added up across them; the driver gets
@@ -158,7 +159,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
                         yield pd.DataFrame({"lang": lang, "kind": kind, "item": item, "times": times})
 
     usable = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
-    counted = bounded_sample(usable, sample).mapInPandas(count, "lang string, kind string, item int, times long")
+    counted = sample_of_each(usable, "lang", sample).mapInPandas(lean(count), "lang string, kind string, item int, times long")
     rows = counted.groupBy("lang", "kind", "item").agg(F.sum("times").alias("times")).toPandas()
     languages = sorted(set(rows["lang"]))
     triples, scripts = np.zeros((_TRIPLES, len(languages))), np.zeros((len(_SCRIPTS), len(languages)))
@@ -206,8 +207,7 @@ def label_languages(text: Column, model: LanguageModel, penalty: float = SWITCH_
     every text if no language was learned.
     """
 
-    def label(batch: pd.Series) -> pd.DataFrame:
-        texts = batch.tolist()
+    def label_batch(texts: list[str | None]) -> pd.DataFrame:
         found: list[tuple] = [_NO_LETTER] * len(texts)
         # Texts of like length go side by side, so that few steps have few texts.
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i] or ""))
@@ -218,6 +218,11 @@ def label_languages(text: Column, model: LanguageModel, penalty: float = SWITCH_
                 found[i] = labelled
         return pd.DataFrame(found, columns=["lang_pred", "score", "spans", "letters", "fit"])
 
+    @lean
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield label_batch(batch.tolist())
+
     schema = "lang_pred string, score double, spans array<struct<start: long, lang: string>>, letters long, fit double"
     return F.pandas_udf(label, schema)(text)
 
@@ -230,7 +235,7 @@ def _steadiness(letters: Column) -> Column:
 def usual_fits(labelled: DataFrame, model: LanguageModel, sample: int = FIT_SAMPLE) -> dict[str, tuple[float, float]]:
     """How well labelled texts fit each language: the mean, and the deviation for one letter."""
     usable = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
-    found = bounded_sample(usable, sample).select(label_languages(F.col("text"), model).alias("x")).where("x.letters > 0")
+    found = sample_of_each(usable, "lang", sample).select(label_languages(F.col("text"), model).alias("x")).where("x.letters > 0")
     weight, fit = _steadiness(F.col("x.letters")), F.col("x.fit")
     sums = found.groupBy("x.lang_pred").agg(
         F.count("*").alias("n"), F.sum(weight).alias("w"), F.sum(weight * fit).alias("wf"), F.sum(weight * fit * fit).alias("wff")
@@ -245,9 +250,10 @@ def fits_known(language: Column, usual: dict[str, tuple[float, float]]) -> Colum
     """Whether a text labelled by `label_languages` fits its language about as well as labelled texts do.
 
     Texts in other languages or scripts are labelled with the nearest learned
-    language, but their letters are far less probable in it.
+    language, but their letters are far less probable in it. A text fits any
+    language for which nothing is known about labelled texts.
     """
-    fits = F.lit(False)
+    fits = language["fit"].isNotNull()
     for lang, (mean, deviation) in usual.items():
         far = (mean - language["fit"]) * F.sqrt(_steadiness(language["letters"]))
         fits = F.when(language["lang_pred"] == lang, far <= MOST_DEVIATIONS * deviation).otherwise(fits)

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from farelab.llm.blocks import in_block_pairs
 from farelab.llm.components import connected_components, forest
+from farelab.llm.memory import give_back, lean
 from farelab.llm.members import with_possible_member
 from farelab.llm.shingles import mix, shingle_sets
 from farelab.llm.store import stored
 
-#: Components of a signature, and how they are banded: at a similarity of 0.85
-#: two texts share no band once in about a million times.
-COMPONENTS, BANDS, BAND_ROWS = 256, 36, 7
+#: Components of a signature, and how often two texts at the least similarity may share no band of them.
+COMPONENTS, MISSES = 256, 5e-6
 #: Texts of one block when a family is compared.
 BLOCK_TEXTS = 512
 _RANK_SHIFT = np.uint64(48)
@@ -57,11 +57,18 @@ def signatures(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return least.reshape(sets, COMPONENTS)
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of each signature; keys of different bands differ."""
-    rows = signature[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), rows.shape[:2])
-    for k in range(BAND_ROWS):
+def band_size(percent: int) -> int:
+    """The most components that a band can have for texts of this similarity to share one."""
+    same = percent / 100
+    return max(n for n in range(1, 17) if n == 1 or (1 - same**n) ** (COMPONENTS // n) <= MISSES)
+
+
+def band_keys(signature: np.ndarray, size: int) -> np.ndarray:
+    """One 64-bit key for each band of `size` components of each signature; keys of different bands differ."""
+    bands = COMPONENTS // size
+    rows = signature[:, : bands * size].reshape(-1, bands, size)
+    keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), rows.shape[:2])
+    for k in range(size):
         keys = mix(keys ^ rows[:, :, k]) + np.uint64(k)
     return keys.view(np.int64)
 
@@ -75,7 +82,7 @@ def _set_nodes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(sums + sizes.astype(np.uint64)), np.uint64(0)).view(np.int64)
 
 
-def _sign(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
+def _sign(batches: Iterator[pd.DataFrame], words: int, size: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for first, values, bounds in shingle_sets(batch["text"].tolist(), words):
             sizes = np.diff(bounds)
@@ -84,7 +91,7 @@ def _sign(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]
                     "doc_id": batch["doc_id"].iloc[first : first + len(sizes)].array,
                     "n_shingles": sizes,
                     "node": _set_nodes(values, bounds),
-                    "bands": list(band_keys(signatures(values, bounds))),
+                    "bands": list(band_keys(signatures(values, bounds), size)),
                 }
             )
 
@@ -142,7 +149,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     signed = stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-            partial(_sign, words=words), "doc_id long, n_shingles long, node long, bands array<long>"
+            lean(partial(_sign, words=words, size=band_size(percent))), "doc_id long, n_shingles long, node long, bands array<long>"
         ),
         "signed_texts",
     )
@@ -156,9 +163,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = stored(in_block_pairs(families.join(nodes, "node"), ["root"], "node", BLOCK_TEXTS), "family_blocks")
     texts = with_possible_member(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", members)
     texts = texts.where("possible").drop("possible").join(members, "doc_id")
-    links = texts.groupBy("root", "first", "second").applyInPandas(
-        lambda group: _links_in_blocks(group, words, percent), "a long, b long"
-    )
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        found = _links_in_blocks(group, words, percent)
+        give_back()
+        return found
+
+    links = texts.groupBy("root", "first", "second").applyInPandas(compare, "a long, b long")
     # Written first, so that no task runs the comparison and the search for components at once.
     roots = stored(connected_components(stored(links, "text_links")), "text_components")
     rooted = stored(

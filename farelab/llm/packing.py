@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from farelab.llm.memory import give_back, lean
+
 #: Tokens of a sequence, and the id that ends each document.
 SEQUENCE_TOKENS, END_ID = 2048, 0
 #: Pieces that are packed together without their ids, and bytes of text that are packed together with them.
@@ -111,7 +113,7 @@ def tokenize_pieces(
 
     places = [F.col(place).cast("long").alias("place")] if place else []
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *places).mapInPandas(
-        encode,
+        lean(encode),
         "doc_id long, piece int, start long, length long, ids_crc32 long"
         + ", ids array<int>" * with_ids
         + ", place long" * bool(place),
@@ -168,6 +170,7 @@ def pack_pieces(pieces: DataFrame, group: Column, tokens: int = SEQUENCE_TOKENS)
         number[openers] = np.arange(len(openers))
         first = rows["pack_group"][0].as_py() << 32
         placed = pd.DataFrame({"sequence_id": first + number[sequence], "offset": offset}, index=keys.index).sort_index()
+        give_back()
         columns = [rows[n] for n in names] + [pa.array(placed[n].to_numpy()) for n in placed]
         return pa.table(columns, names=[*names, *placed])
 

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelab.llm.memory import lean
 from farelab.llm.sampling import bounded_sample
 
 #: Bytes of a chunk and from one chunk's start to the next.
@@ -196,9 +197,9 @@ def score_quality(text: Column, net: Network) -> Column:
     get equal scores.
     """
 
-    @F.pandas_udf("double")
+    @lean
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(net.score(texts.tolist()), dtype="float64")
 
-    return score(text)
+    return F.pandas_udf(score, "double")(text)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,16 @@ def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     if last is None:
         return rows.limit(0)
     return ranked.where(F.col("_rank") <= last).dropDuplicates(["_rank"]).drop("_rank")
+
+
+def sample_of_each(rows: DataFrame, kind: str, most: int) -> DataFrame:
+    """At most `most` distinct rows for each value of the column `kind`, so that rare values are not missed.
+
+    Rows whose `kind` is null are left out. The last rank of each value goes to
+    all tasks, so there should be few values.
+    """
+    ranked = rows.withColumn("_rank", F.xxhash64(*rows.columns))
+    lowest = Window.partitionBy(kind).orderBy("_rank")
+    first = ranked.select(kind, "_rank").distinct().withColumn("_n", F.row_number().over(lowest)).where(F.col("_n") <= most)
+    last = first.groupBy(kind).agg(F.max("_rank").alias("_last"))
+    return ranked.join(last, kind).where("_rank <= _last").dropDuplicates([kind, "_rank"]).select(*rows.columns)
