@@ -30,4 +30,4 @@ def sample_of_each(rows: DataFrame, kind: str, most: int) -> DataFrame:
     lowest = Window.partitionBy(kind).orderBy("_rank")
     first = ranked.select(kind, "_rank").distinct().withColumn("_n", F.row_number().over(lowest)).where(F.col("_n") <= most)
     last = first.groupBy(kind).agg(F.max("_rank").alias("_last"))
-    return ranked.join(last, kind).where("_rank <= _last").dropDuplicates([kind, "_rank"]).select(*rows.columns)
+    return ranked.join(F.broadcast(last), kind).where("_rank <= _last").dropDuplicates([kind, "_rank"]).select(*rows.columns)
