@@ -7,4 +7,4 @@ predict fares. Every job is a DataFrame plan (Spark SQL, Spark ML and
 Structured Streaming), so the same code runs on a laptop and on a cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("taxi_trips", "trip_requests", "quote_responses", "uber_quotes", "lyft_quotes", "fare_queries")
+TABLES = ("taxi_trips", "trip_requests", "quote_responses", "uber_quotes", "lyft_quotes", "fare_queries", "service_replies")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
