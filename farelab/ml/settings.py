@@ -5,7 +5,7 @@ One trainer serves all three; only these settings differ.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # Tuning grid shared by every model, in search order.
 MAX_ITERS = (10, 100, 1000)
@@ -32,6 +32,10 @@ class ModelSettings:
     def features(self) -> tuple[str, ...]:
         return self.numeric + self.categorical
 
+    def renamed(self, name: str) -> "ModelSettings":
+        """The same settings for a model of another name."""
+        return replace(self, name=name)
+
     def without_categories(self, name: str) -> "ModelSettings":
         """The same model restricted to one product: no categorical feature."""
         return ModelSettings(
@@ -77,7 +81,7 @@ LYFT = ModelSettings(
 
 # The Lyft model with the second of the collection time as one more feature.
 LYFT_WITH_SECOND = ModelSettings(
-    name="lyft_with_second",
+    name="lyft_second",
     numeric=("duration", "distance", "primetime", "hour", "minute", "second"),
     categorical=("name",),
     label="cost",

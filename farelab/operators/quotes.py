@@ -121,21 +121,22 @@ LYFT_TRAINING_COLUMNS = [
 ]
 
 
-def uber_training_set(scanned: DataFrame, strict: bool = False) -> DataFrame:
+def uber_training_set(scanned: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Feature and label rows of the Uber model.
 
     Keeps every UberBLACK quote and the uberX quotes with both estimates
     above zero; `strict=True` applies the positive-estimate check to both
     products. Names match exactly. Rows with a null or NaN feature or label
-    are dropped; a null request key is allowed.
+    are dropped; a null request key is allowed. `keep` names further columns
+    of the quotes to carry along.
     """
     name = F.col("displayname")
     positive = (F.col("lowestimate") > 0) & (F.col("highestimate") > 0)
     if strict:
-        keep = name.isin("UberBLACK", "uberX") & positive
+        usable = name.isin("UberBLACK", "uberX") & positive
     else:
-        keep = (name == "UberBLACK") | ((name == "uberX") & positive)
-    rows = scanned.where(keep).select(
+        usable = (name == "UberBLACK") | ((name == "uberX") & positive)
+    rows = scanned.where(usable).select(
         "request_id",
         "duration",
         name.alias("name"),
@@ -145,15 +146,17 @@ def uber_training_set(scanned: DataFrame, strict: bool = False) -> DataFrame:
         "minute",
         "second",
         "cost",
+        *keep,
     )
     return rows.na.drop(subset=UBER_TRAINING_COLUMNS[1:])
 
 
-def lyft_training_set(scanned: DataFrame, include_second: bool = False) -> DataFrame:
+def lyft_training_set(scanned: DataFrame, include_second: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Feature and label rows of the Lyft model; every ride type is kept.
 
     The second of the collection time is not a feature unless
     `include_second` is set (see `LYFT_WITH_SECOND` in the model settings).
+    `keep` names further columns of the quotes to carry along.
     """
     extra = ["second"] if include_second else []
     rows = scanned.select(
@@ -166,8 +169,9 @@ def lyft_training_set(scanned: DataFrame, include_second: bool = False) -> DataF
         "minute",
         *extra,
         "cost",
+        *keep,
     )
-    return rows.na.drop(subset=[c for c in rows.columns if c != "request_id"])
+    return rows.na.drop(subset=[c for c in rows.columns if c != "request_id" and c not in keep])
 
 
 def quote_offers(uber_raw: DataFrame, lyft_raw: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelab.ml import settings as cfg
-from farelab.ml.features import category_counts, fit_feature_stages, index_counts, vector_column
+from farelab.ml.backtest import backtest
+from farelab.ml.features import category_counts, feature_names, fit_feature_stages, index_counts, vector_column
 from farelab.ml.metrics import regression_metrics
 from farelab.ml.scoring import score
 from farelab.ml.split import uniform_draw
@@ -22,9 +23,10 @@ from farelab.ml.training import (
     load_model,
     ridge,
 )
+from farelab.operators import quotes as quote_ops
 from farelab.operators.routes import TAXI_LIKE
 from farelab.operators.trips import one_row_per_trip
-from farelab.plans.quotes import lyft_training_set, uber_training_set
+from farelab.plans.quotes import lyft_training_set, scan_lyft_quotes, scan_uber_quotes, uber_training_set
 from farelab.plans.trips import taxi_training_set, valid_trips
 from farelab.sources.catalog import materialize
 from farelab.sources.tables import FARE_QUERIES, read_table
@@ -251,6 +253,29 @@ def quote_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def backtest_quote_models(spark: SparkSession, data_dir: str, reg_param: float = DEFAULT_REG_PARAM) -> DataFrame:
+    """How well a model of all earlier collection days predicts each day's quotes, for both services.
+
+    Categories are encoded on all days, as for the saved models. The encoded
+    rows are written once and read twice, however many days there are.
+    """
+    parts = []
+    for service, rows in (
+        ("uber", quote_ops.uber_training_set(scan_uber_quotes(spark, data_dir), keep=("currentdate",))),
+        ("lyft", quote_ops.lyft_training_set(scan_lyft_quotes(spark, data_dir), keep=("currentdate",))),
+    ):
+        features = fit_feature_stages(rows, cfg.MODELS[service])
+        encoded = features.transform(rows).select(
+            F.to_date("currentdate").alias("day"),
+            vector_to_array("features").alias("x"),
+            F.col(cfg.MODELS[service].label).cast("double").alias("y"),
+        )
+        encoded = materialize(encoded, fresh_dir(spark, data_dir, f"backtest-{service}"))
+        tested = backtest(encoded, len(feature_names(features)), reg_param)
+        parts.append(tested.select(F.lit(service).alias("provider"), F.col("day").alias("quote_date"), *tested.columns[1:]))
+    return parts[0].unionByName(parts[1])
+
+
 def _taxi_encoded(spark: SparkSession, data_dir: str):
     rows = taxi_training_set(spark, data_dir)
     features = fit_feature_stages(rows, cfg.TAXI)

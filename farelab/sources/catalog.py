@@ -83,9 +83,10 @@ def insert_rows(df: DataFrame, name: str, partition_by: list[str] | None = None)
     df.write.insertInto(name)
 
 
-def query_rows(spark: SparkSession, sql: str) -> DataFrame:
+def query_rows(spark: SparkSession, sql: str, needed: list[str] | None = None) -> DataFrame:
     """Rows of a SQL query over named tables, without rows holding a null or NaN.
 
-    The way training rows are pulled from curated tables with plain SQL.
+    The way training rows are pulled from curated tables with plain SQL. Only
+    the `needed` columns, by default all, must have a value.
     """
-    return spark.sql(sql).na.drop()
+    return spark.sql(sql).na.drop(subset=needed)

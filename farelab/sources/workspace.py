@@ -86,3 +86,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def files_version(spark: SparkSession, files: list[str]) -> str:
+    """A text that changes when any of these files does: their names, sizes and times of change."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    lines = []
+    for file in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        lines.append(f"{file} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(lines)
