@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelab.llm.store import stored
+from farelab.sources.workspace import path_exists
 
 #: Virtual slots. The map has one row for each, so its size never grows with the data.
 SLOTS = 8192
@@ -100,8 +101,9 @@ def load_map(spark: SparkSession, path: str, version: int | None = None) -> Data
 def shard_records(records: DataFrame, map_path: str, shards: int = 40, slots: int = SLOTS) -> DataFrame:
     """Put every record into a shard so that the shards' bytes are nearly equal.
 
-    Takes doc_id and text; other columns are ignored. Saves a new version of
-    the slot map under `map_path` and returns one row per input row: doc_id,
+    Takes doc_id and text; other columns are ignored. If `map_path` has a slot
+    map already, it is edited so that few slots move, else a first one is made;
+    either is saved as its next version. Returns one row per input row: doc_id,
     size, text_crc32, virtual_slot, shard and slot (the record's place in its
     shard, from 0 and without gaps). A null text has no bytes. Records with
     equal doc_id and text share a virtual slot, a single record is never
@@ -116,7 +118,9 @@ def shard_records(records: DataFrame, map_path: str, shards: int = 40, slots: in
         "slotted_records",
     )
     sizes = slot_bytes(slotted)
-    version = save_map(spark, map_path, balanced_map(sizes, shards, slots), sizes)
+    earlier_map = dict(map(tuple, load_map(spark, map_path).collect())) if path_exists(spark, map_path) else {}  # one row per slot
+    edited = rebalanced_map(earlier_map, sizes, shards) if len(earlier_map) == slots else balanced_map(sizes, shards, slots)
+    version = save_map(spark, map_path, edited, sizes)
     placed = F.broadcast(load_map(spark, map_path, version))  # one small row per slot
     # A slot's records are numbered in lanes, so that no single key meets in one task.
     lanes = slotted.groupBy("virtual_slot", "lane").agg(F.count("*").alias("n")).join(placed, "virtual_slot")
