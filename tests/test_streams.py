@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from farelab.operators import requests as req
+from farelab.operators.parts import part_runs
 from farelab.streaming.quotes import collect_quote_stream
 from farelab.streaming.trips import count_trips_per_hour
 from tests.rows import RESPONSE_SCHEMA, trips
@@ -23,13 +23,19 @@ def test_hourly_counts_survive_restart_and_count_late_rows(spark, tmp_path):
                  dict(trip_id=4, tpep_pickup_datetime="n/a"))
     first.coalesce(1).write.parquet(f"{inbox}/a")
     schema = first.schema
-    partials, ck = str(tmp_path / "partials"), str(tmp_path / "ck")
-    out1 = count_trips_per_hour(spark, _stream_of(spark, f"{inbox}/*", schema), partials, ck)
+    root = str(tmp_path / "counts")
+    out1 = count_trips_per_hour(spark, _stream_of(spark, f"{inbox}/*", schema), root)
     assert sorted((r[0].hour, r[1], r[2]) for r in out1.collect()) == [(10, 2, 1), (11, 1, 1)]
+    other = trips(spark, dict(trip_id=9, tpep_pickup_datetime="2015-01-06 10:00:00"))
+    other.coalesce(1).write.parquet(f"{inbox}/other")
+    count_trips_per_hour(spark, _stream_of(spark, f"{inbox}/*", schema), root)
+    before = part_runs(spark, f"{root}/counts")
     late.coalesce(1).write.parquet(f"{inbox}/b")
-    out2 = count_trips_per_hour(spark, _stream_of(spark, f"{inbox}/*", schema), partials, ck)
-    assert sorted((r[0].hour, r[1], r[2]) for r in out2.collect()) == [(10, 3, 2), (11, 1, 1)]
-    out3 = count_trips_per_hour(spark, _stream_of(spark, f"{inbox}/*", schema), partials, ck)
+    out2 = count_trips_per_hour(spark, _stream_of(spark, f"{inbox}/*", schema), root)
+    assert sorted((r[0].hour, r[1], r[2]) for r in out2.collect()) == [(10, 1, 1), (10, 3, 2), (11, 1, 1)]
+    after = part_runs(spark, f"{root}/counts")
+    assert after["2015-01-06"] == before["2015-01-06"] and after["2015-01-05"] != before["2015-01-05"]
+    out3 = count_trips_per_hour(spark, _stream_of(spark, f"{inbox}/*", schema), root)
     assert sorted(tuple(r) for r in out3.collect()) == sorted(tuple(r) for r in out2.collect())
 
 
@@ -57,6 +63,29 @@ def test_late_higher_attempt_replaces_earlier_answer(spark, tmp_path):
     assert uber["currentdate"] == dt.datetime(2016, 4, 20, 7, 8, 9)
 
 
+def test_only_dates_with_new_answers_are_rewritten(spark, tmp_path):
+    valid = spark.createDataFrame([(i, dt.datetime(2015, 1, 2, 7, 8, i)) for i in (10, 11, 12)], "request_id bigint, start_time timestamp_ntz")
+    inbox, root = str(tmp_path / "answers"), str(tmp_path / "collect")
+    empty = '{"prices":[]}'
+    batches = [
+        [(1, 10, "uber", 1, T0, 200, EARLY), (2, 11, "uber", 2, T0 + dt.timedelta(days=1), 200, EARLY), (3, 12, "uber", 1, T0 + dt.timedelta(days=2), 200, EARLY)],
+        # An older attempt and a copy change nothing; a newer one moves its request to another date.
+        [(4, 11, "uber", 1, T0, 200, LATER), (5, 11, "uber", 2, T0, 200, LATER), (6, 10, "uber", 2, T0 + dt.timedelta(days=3), 200, LATER)],
+        [(7, 12, "uber", 2, T0 + dt.timedelta(days=2), 200, empty)],
+    ]
+    expected = [{(10, 20, 7.0), (11, 21, 7.0), (12, 22, 7.0)}, {(10, 23, 8.0), (11, 21, 7.0), (12, 22, 7.0)}, {(10, 23, 8.0), (11, 21, 7.0)}]
+    runs = []
+    for k, rows in enumerate(batches):
+        answers = spark.createDataFrame(rows, RESPONSE_SCHEMA)
+        answers.coalesce(1).write.parquet(f"{inbox}/{k}")
+        got = collect_quote_stream(spark, _stream_of(spark, f"{inbox}/*", answers.schema), valid, root).collect()
+        assert {(r.request_id, r.currentdate.day, r.low_cost) for r in got} == expected[k]
+        runs.append(part_runs(spark, f"{root}/quotes/uber"))
+    assert set(runs[1]) == {"2016-04-21", "2016-04-22", "2016-04-23"}
+    assert runs[1]["2016-04-21"] == runs[0]["2016-04-21"] and runs[1]["2016-04-22"] == runs[0]["2016-04-22"]
+    assert set(runs[2]) == {"2016-04-21", "2016-04-23"}
+
+
 def test_tables_stream_from_a_file_or_a_folder(spark, tmp_path):
     from farelab.sources.tables import stream_table
 

@@ -1,10 +1,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farelab.operators import trips as ops
-from farelab.operators import merge
+from farelab.operators import parts
 from farelab.operators.merge import merge_by_key
 from farelab.operators.ordering import with_positions
 from tests.rows import trips
@@ -124,9 +125,9 @@ def test_interrupted_merge_changes_nothing(spark, tmp_path, monkeypatch, stop_at
 
     with monkeypatch.context() as patched:
         if stop_at == "data":
-            patched.setattr(type(spark), "createDataFrame", stop)
+            patched.setattr(DataFrameWriter, "json", stop)  # all data is written, but not where it lies
         else:
-            patched.setattr(merge, "touch", stop)
+            patched.setattr(parts, "touch", stop)
         with pytest.raises(InterruptedError):
             merge_by_key(spark, second, path, "trip_id", buckets=4)
     third = spark.createDataFrame([(4, "c")], schema)
