@@ -2,11 +2,10 @@
 
 Unit vectors are cut into halves, and each half has a codebook of its own. The
 pairs of nearest codewords form a grid of cells, with as many cells as the
-product of the codebooks' sizes. A search walks the cells in the order of how
-near a neighbour in them can be at best, and stops at the first cell that
-cannot hold one: a vector within the search radius cannot lie farther beyond
-the border between two codewords than the radius. So the walk misses nothing,
-and every pair that it meets is verified in double precision.
+product of the codebooks' sizes. A search looks into every cell that can hold
+a neighbour: a vector within the search radius cannot lie farther beyond the
+border between two codewords than the radius. So it misses nothing, and every
+pair that it meets is verified in double precision.
 """
 
 from __future__ import annotations
@@ -81,7 +80,10 @@ class GridIndex:
         return 2 - 2 * self.cosine + 1e-9
 
     def halves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The halves of unit vectors, filled up or cut to the index's width, which brings none farther apart."""
         cut = self.left.words.shape[1]
+        width = cut + self.right.words.shape[1]
+        unit = np.pad(unit[:, :width], ((0, 0), (0, max(0, width - unit.shape[1]))))
         return unit[:, :cut], unit[:, cut:]
 
 
@@ -100,14 +102,13 @@ def _matrix(column: pd.Series) -> np.ndarray:
 def _place(batches: Iterator[pd.DataFrame], index: GridIndex) -> Iterator[pd.DataFrame]:
     """Send each vector to its own row of cells and to each later row that it must search."""
     for batch in batches:
-        if not len(batch):
-            continue
-        left, _ = index.halves(unit_rows(_matrix(batch["embedding"])))
-        home = index.left.nearest(left)
-        reached = index.left.beyond(left) <= index.reach
-        reached[np.arange(len(home)), home] = True
-        vector, row = np.nonzero(reached & (np.arange(reached.shape[1]) <= home[:, None]))
-        yield batch.iloc[vector].assign(row=row, at_home=home[vector] == row)
+        for _, own in batch.groupby("parts"):
+            left, _ = index.halves(unit_rows(_matrix(own["embedding"])))
+            home = index.left.nearest(left)
+            reached = index.left.beyond(left) <= index.reach
+            reached[np.arange(len(home)), home] = True
+            vector, row = np.nonzero(reached & (np.arange(reached.shape[1]) <= home[:, None]))
+            yield own.iloc[vector].assign(row=row, at_home=home[vector] == row)
 
 
 def _search_rows(group: pd.DataFrame, index: GridIndex) -> pd.DataFrame:
@@ -147,14 +148,14 @@ def near_duplicate_vectors(
 
     Takes vec_id (long), embedding (array of floats) and label; other columns
     are ignored. Two vectors are linked if their labels are equal and not null
-    and their cosine is at least `cosine`. Returns one row per input row:
+    and their cosine is at least `cosine`, for which they must be equally long. Returns one row per input row:
     vec_id, n_links (other vectors linked directly), component_id (the smallest
     vec_id that links lead to, its own included) and kept (whether it is that).
 
-    A vector that is null, empty or all zero, holds a null, NaN or infinite
-    part, or is not as long as the table's most common vector links with
-    nothing. The codebooks are fitted on at most `sample` distinct vectors, taken
-    by hash; this moves the cells' borders but never changes the result.
+    A vector that is null, empty or all zero, or holds a null, NaN or infinite
+    part links with nothing. The codebooks are fitted on at most `sample`
+    distinct vectors of the most common length, taken by hash; this moves the
+    cells' borders but never changes the result.
     """
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), "label"
@@ -169,25 +170,24 @@ def near_duplicate_vectors(
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if common is None:
         return alone.withColumn("kept", F.lit(True))
-    usable = usable.where(F.size("embedding") == common["parts"])
     distinct = stored(
         usable.groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
         .withColumn("node", F.xxhash64("label", "embedding")),
         "distinct_vectors",
     )
-    fitted = distinct.orderBy("node").limit(sample).select("embedding").toPandas()
+    fitted = distinct.where(F.size("embedding") == common["parts"]).orderBy("node").limit(sample).select("embedding").toPandas()
     index = fit_index(_matrix(fitted["embedding"]), cosine, codewords)
     placed = stored(
-        distinct.select("label", "embedding", "node", "copies").mapInPandas(
+        distinct.select("label", F.size("embedding").alias("parts"), "embedding", "node", "copies").mapInPandas(
             partial(_place, index=index),
-            f"label {dict(distinct.dtypes)['label']}, embedding array<double>, node long, copies long, row int, at_home boolean",
+            f"label {dict(distinct.dtypes)['label']}, parts int, embedding array<double>, node long, copies long, row int, at_home boolean",
         ),
         "placed_vectors",
     )
     found = stored(
-        in_block_pairs(placed, ["label", "row"], "node", BLOCK_VECTORS)
-        .groupBy("label", "row", "first", "second")
+        in_block_pairs(placed, ["label", "parts", "row"], "node", BLOCK_VECTORS)
+        .groupBy("label", "parts", "row", "first", "second")
         .applyInPandas(lambda group: _search_rows(group, index), "a long, b long, n_links long"),
         "vector_links",
     )
@@ -207,9 +207,8 @@ def near_duplicate_vectors(
     )
     least = stored(nodes.groupBy("root").agg(F.min("least_id").alias("component_id")), "least_ids")
     known = stored(nodes.join(least, "root").select("node", "n_links", "component_id"), "grouped_vectors")
-    fits = sound & (F.size("embedding") == common["parts"])
     return (
-        rows.select("vec_id", F.when(fits, F.xxhash64("label", "embedding")).alias("node"))
+        rows.select("vec_id", F.when(sound, F.xxhash64("label", "embedding")).alias("node"))
         .join(known, "node", "left")
         .select(
             "vec_id",
