@@ -259,11 +259,12 @@ def backtest_quote_models(spark: SparkSession, data_dir: str, reg_param: float =
     Categories are encoded on all days, as for the saved models. The encoded
     rows are written once and read twice, however many days there are.
     """
-    parts = []
-    for service, rows in (
-        ("uber", quote_ops.uber_training_set(scan_uber_quotes(spark, data_dir), keep=("currentdate",))),
-        ("lyft", quote_ops.lyft_training_set(scan_lyft_quotes(spark, data_dir), keep=("currentdate",))),
-    ):
+
+    def test_service(service: str) -> DataFrame:
+        if service == "uber":
+            rows = quote_ops.uber_training_set(scan_uber_quotes(spark, data_dir), keep=("currentdate",))
+        else:
+            rows = quote_ops.lyft_training_set(scan_lyft_quotes(spark, data_dir), keep=("currentdate",))
         features = fit_feature_stages(rows, cfg.MODELS[service])
         encoded = features.transform(rows).select(
             F.to_date("currentdate").alias("day"),
@@ -272,8 +273,11 @@ def backtest_quote_models(spark: SparkSession, data_dir: str, reg_param: float =
         )
         encoded = materialize(encoded, fresh_dir(spark, data_dir, f"backtest-{service}"))
         tested = backtest(encoded, len(feature_names(features)), reg_param)
-        parts.append(tested.select(F.lit(service).alias("provider"), F.col("day").alias("quote_date"), *tested.columns[1:]))
-    return parts[0].unionByName(parts[1])
+        return tested.select(F.lit(service).alias("provider"), F.col("day").alias("quote_date"), *tested.columns[1:])
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        uber, lyft = pool.map(test_service, ("uber", "lyft"))
+    return uber.unionByName(lyft)
 
 
 def _taxi_encoded(spark: SparkSession, data_dir: str):
