@@ -1,18 +1,21 @@
-"""Near-duplicate vectors: an inverted multi-index with an exact stopping rule.
+"""Near-duplicate vectors: an inverted multi-index, searched nearest cells first.
 
 Unit vectors are cut into halves, and each half has a codebook of its own. The
 pairs of nearest codewords form a grid of cells, with as many cells as the
-product of the codebooks' sizes. A search looks into every cell that can hold
-a neighbour: a vector within the search radius cannot lie farther beyond the
-border between two codewords than the radius. So it misses nothing, and every
-pair that it meets is verified in double precision.
+product of the codebooks' sizes, so codebooks that grow with the root of the
+table keep the cells equally full. A search orders the words of each half by
+how far beyond their border the vector lies, and walks the two sequences
+together: the cells with the smallest sum come first, until the sum exceeds
+what the target recall needs. Every pair that it meets is verified in double
+precision.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -23,8 +26,12 @@ from farelab.llm.blocks import in_block_pairs
 from farelab.llm.components import connected_components, forest
 from farelab.llm.store import stored
 
-#: Codewords of each half; vectors that the codebooks are fitted on, at most.
-CODEWORDS, SAMPLE = 32, 20_000
+#: Vectors that the codebooks are fitted on, and codewords of each half, at most.
+SAMPLE, MOST_CODEWORDS = 20_000, 2048
+#: Share of the neighbours at exactly the least cosine that a search should reach.
+RECALL = 0.9999
+#: Made-up neighbours by which the reach is measured, and vectors looked at together.
+_TRIALS, _AT_ONCE = 100_000, 2048
 #: Vectors of one block when the vectors that meet in a row of cells are compared.
 BLOCK_VECTORS = 4096
 
@@ -55,6 +62,15 @@ class Half:
 
     words: np.ndarray
 
+    @cached_property
+    def gaps(self) -> np.ndarray:
+        """The distances between all words."""
+        squares = (self.words**2).sum(axis=1)
+        return np.sqrt(np.maximum(squares[:, None] + squares - 2 * self.words @ self.words.T, 0))
+
+    def __getstate__(self) -> dict:
+        return {"words": self.words}  # tasks work the distances out anew
+
     def nearest(self, part: np.ndarray) -> np.ndarray:
         return ((self.words**2).sum(axis=1) - 2 * part @ self.words.T).argmin(axis=1)
 
@@ -62,7 +78,7 @@ class Half:
         """Squared distance to each word's side of its border with the nearest word."""
         squares = (part**2).sum(axis=1)[:, None] + (self.words**2).sum(axis=1) - 2 * part @ self.words.T
         nearest = squares.argmin(axis=1)
-        gaps = np.sqrt(((self.words[:, None] - self.words[None]) ** 2).sum(axis=2))[nearest]
+        gaps = self.gaps[nearest]
         excess = squares - squares[np.arange(len(part)), nearest][:, None]
         far = np.divide(excess, 2 * gaps, out=np.zeros_like(excess), where=gaps > 0)
         return np.maximum(far, 0) ** 2
@@ -70,15 +86,22 @@ class Half:
 
 @dataclass
 class GridIndex:
+    """Both codebooks, and how far a search goes: `reach` for vectors of `parts` parts, `radius` for all others."""
+
     left: Half
     right: Half
     cosine: float
+    parts: int
+    reach: float = 0.0
 
     @property
-    def reach(self) -> float:
+    def radius(self) -> float:
         """Squared distance of unit vectors at the least cosine, with room for rounding."""
         return 2 - 2 * self.cosine + 1e-9
 
+    def reach_of(self, parts: int) -> float:
+        return self.reach if parts == self.parts else self.radius
+
     def halves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The halves of unit vectors, filled up or cut to the index's width, which brings none farther apart."""
         cut = self.left.words.shape[1]
@@ -87,12 +110,37 @@ class GridIndex:
         return unit[:, :cut], unit[:, cut:]
 
 
-def fit_index(sample: np.ndarray, cosine: float, codewords: int = CODEWORDS) -> GridIndex:
+def needed_reach(index: GridIndex, unit: np.ndarray, recall: float) -> float:
+    """How far searches must go to find this share of neighbours at exactly the least cosine.
+
+    Measured on neighbours made up for the given vectors in random directions.
+    Nearer neighbours are found more often. A recall of 1 gives the radius,
+    beyond which no neighbour can lie.
+    """
+    if recall >= 1 or unit.shape[1] < 2:
+        return index.radius
+    rng, needed = np.random.default_rng(11), []
+    for low in range(0, _TRIALS, _AT_ONCE):
+        own = unit[np.arange(low, low + _AT_ONCE) % len(unit)]
+        aside = rng.normal(size=own.shape)
+        aside -= (aside * own).sum(axis=1, keepdims=True) * own
+        aside /= np.sqrt((aside**2).sum(axis=1, keepdims=True))
+        other = index.cosine * own + (1 - index.cosine**2) ** 0.5 * aside
+        rows = np.arange(len(own))
+        sums = 0
+        for half, part, moved in zip((index.left, index.right), index.halves(own), index.halves(other)):
+            sums = sums + half.beyond(part)[rows, half.nearest(moved)]
+        needed.append(sums)
+    return min(index.radius, float(np.quantile(np.concatenate(needed), recall)) + 1e-9)
+
+
+def fit_index(sample: np.ndarray, cosine: float, codewords: int, recall: float = RECALL) -> GridIndex:
     unit = unit_rows(sample)
     cut = max(1, unit.shape[1] // 2)
-    return GridIndex(
-        Half(fit_codewords(unit[:, :cut], codewords)), Half(fit_codewords(unit[:, cut:], codewords)), cosine
-    )
+    left, right = (Half(fit_codewords(half, codewords)) for half in (unit[:, :cut], unit[:, cut:]))
+    index = GridIndex(left, right, cosine, unit.shape[1])
+    index.reach = needed_reach(index, unit, recall)
+    return index
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -100,31 +148,42 @@ def _matrix(column: pd.Series) -> np.ndarray:
 
 
 def _place(batches: Iterator[pd.DataFrame], index: GridIndex) -> Iterator[pd.DataFrame]:
-    """Send each vector to its own row of cells and to each later row that it must search."""
+    """Send each vector to its own row of cells and to each earlier row that its search comes to."""
     for batch in batches:
-        for _, own in batch.groupby("parts"):
-            left, _ = index.halves(unit_rows(_matrix(own["embedding"])))
-            home = index.left.nearest(left)
-            reached = index.left.beyond(left) <= index.reach
-            reached[np.arange(len(home)), home] = True
-            vector, row = np.nonzero(reached & (np.arange(reached.shape[1]) <= home[:, None]))
-            yield own.iloc[vector].assign(row=row, at_home=home[vector] == row)
+        for parts, alike in batch.groupby("parts"):
+            for low in range(0, len(alike), _AT_ONCE):
+                own = alike.iloc[low : low + _AT_ONCE]
+                left, _ = index.halves(unit_rows(_matrix(own["embedding"])))
+                home = index.left.nearest(left)
+                reached = index.left.beyond(left) <= index.reach_of(parts)
+                reached[np.arange(len(home)), home] = True
+                vector, row = np.nonzero(reached & (np.arange(reached.shape[1]) <= home[:, None]))
+                yield own.iloc[vector].assign(row=row, at_home=home[vector] == row)
 
 
 def _search_rows(group: pd.DataFrame, index: GridIndex) -> pd.DataFrame:
-    """Walk the cells of one grid row for all vectors that search it; count and link neighbours."""
+    """Search the cells of one grid row, each vector its nearest ones; count and link neighbours.
+
+    Of two vectors that live in different cells of the row, the one in the
+    later cell searches for the other, so both get the same answer.
+    """
     unit = unit_rows(_matrix(group["embedding"]))
     left, right = index.halves(unit)
-    least = index.left.beyond(left)[:, group["row"].iat[0]]
+    reach, row = index.reach_of(group["parts"].iat[0]), group["row"].iat[0]
     cells = index.right.nearest(right)
     at_home, nodes = group["at_home"].to_numpy(), group["node"].to_numpy()
     copies, block = group["copies"].to_numpy(), group["block"].to_numpy()
     within = group["first"].iat[0] == group["second"].iat[0]
-    bound = least[:, None] + index.right.beyond(right)
+    lived_in = np.unique(cells[at_home])
+    visits = np.empty((len(unit), len(lived_in)), dtype=bool)
+    for low in range(0, len(unit), _AT_ONCE):
+        part = slice(low, low + _AT_ONCE)
+        sums = index.left.beyond(left[part])[:, row, None] + index.right.beyond(right[part])[:, lived_in]
+        later = ~at_home[part, None] | (cells[part, None] > lived_in)
+        visits[part] = (sums <= reach) & later | at_home[part, None] & (cells[part, None] == lived_in)
     links, a, b = np.zeros(len(unit), dtype=np.int64), [], []
-    for cell in np.unique(cells[at_home]):
-        inside = np.flatnonzero(at_home & (cells == cell))
-        search = np.flatnonzero((bound[:, cell] <= index.reach) | (cells == cell) & at_home)
+    for place, cell in enumerate(lived_in):
+        inside, search = np.flatnonzero(at_home & (cells == cell)), np.flatnonzero(visits[:, place])
         near = unit[search] @ unit[inside].T >= index.cosine
         near &= nodes[search][:, None] != nodes[inside]
         if not within:
@@ -132,7 +191,7 @@ def _search_rows(group: pd.DataFrame, index: GridIndex) -> pd.DataFrame:
         i, j = np.nonzero(near)
         i, j = search[i], inside[j]
         np.add.at(links, i, copies[j])
-        guests = ~at_home[i]
+        guests = ~at_home[i] | (cells[i] != cell)
         np.add.at(links, j[guests], copies[i[guests]])
         a.append(nodes[i])
         b.append(nodes[j])
@@ -142,7 +201,11 @@ def _search_rows(group: pd.DataFrame, index: GridIndex) -> pd.DataFrame:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = 0.98, codewords: int = CODEWORDS, sample: int = SAMPLE
+    vectors: DataFrame,
+    cosine: float = 0.98,
+    codewords: int | None = None,
+    sample: int = SAMPLE,
+    recall: float = RECALL,
 ) -> DataFrame:
     """The vectors that each vector is linked with, and the group that they form.
 
@@ -154,8 +217,11 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or all zero, or holds a null, NaN or infinite
     part links with nothing. The codebooks are fitted on at most `sample`
-    distinct vectors of the most common length, taken by hash; this moves the
-    cells' borders but never changes the result.
+    distinct vectors of the most common length, taken by hash. Each has
+    `codewords` words, by default twice the root of the number of distinct vectors.
+    Searches go far enough to find the share `recall` of neighbours that are
+    just similar enough, and more of nearer ones; vectors of other lengths,
+    and all if `recall` is 1, miss none.
     """
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), "label"
@@ -176,8 +242,10 @@ def near_duplicate_vectors(
         .withColumn("node", F.xxhash64("label", "embedding")),
         "distinct_vectors",
     )
+    if codewords is None:
+        codewords = min(MOST_CODEWORDS, max(16, 2 * math.isqrt(distinct.count())))
     fitted = distinct.where(F.size("embedding") == common["parts"]).orderBy("node").limit(sample).select("embedding").toPandas()
-    index = fit_index(_matrix(fitted["embedding"]), cosine, codewords)
+    index = fit_index(_matrix(fitted["embedding"]), cosine, codewords, recall)
     placed = stored(
         distinct.select("label", F.size("embedding").alias("parts"), "embedding", "node", "copies").mapInPandas(
             partial(_place, index=index),
