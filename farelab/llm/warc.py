@@ -17,6 +17,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pandas as pd
 import zstandard
@@ -40,29 +41,37 @@ INDEX_SCHEMA = (
 )
 
 
+def http_response(payload: bytes) -> bytes:
+    """A page as a server would send it; pages come without the head that they were sent with."""
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    return head.encode("ascii") + payload
+
+
 def warc_record(
-    record_id: int, url: str | None, payload: bytes, length: int, digest: str, refers_to: int | None
+    record_id: int, url: str | None, payload: bytes, length: int, digest: str, refers_to: int | None, date: str
 ) -> bytes:
-    """A response record, or a revisit record without the payload if `refers_to` is given."""
+    """A response record, or a revisit record with an empty block if `refers_to` is given."""
+    block = http_response(payload) if refers_to is None else b""
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:record:{record_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": " ".join((url or "").split()),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "X-Payload-Length": str(length),
     }
     if refers_to is not None:
         head |= {"WARC-Refers-To": f"<urn:record:{refers_to}>", "WARC-Profile": _PROFILE}
-    head["Content-Length"] = str(len(payload))
+    head |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     lines = "".join(f"{name}: {value}\r\n" for name, value in head.items())
-    return b"WARC/1.1\r\n" + lines.encode("utf-8", "replace") + b"\r\n" + payload + b"\r\n\r\n"
+    return b"WARC/1.1\r\n" + lines.encode("utf-8", "replace") + b"\r\n" + block + b"\r\n\r\n"
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     """The header fields and the payload of one record."""
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n")[1:])
-    return fields, rest[: int(fields["Content-Length"])]
+    return fields, rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
@@ -151,7 +160,11 @@ def with_revisits(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
 
 
 def write_archives(
-    pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES, bundle_bytes: int = BUNDLE_BYTES
+    pages: DataFrame,
+    folder: str,
+    frame_bytes: int = FRAME_BYTES,
+    bundle_bytes: int = BUNDLE_BYTES,
+    captured: datetime | None = None,
 ) -> DataFrame:
     """Write a WARC record for every page to bundles in `folder`; returns the index of records.
 
@@ -159,7 +172,9 @@ def write_archives(
     ignored. `folder` must be one that all executors share. Pages with equal
     payloads are stored once, see `with_revisits`. Repeated rows with one
     page_id each get a response record. An empty table writes no bundle.
+    `captured` is when the pages were fetched, by default now.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer = None
@@ -167,7 +182,7 @@ def write_archives(
             for page_id, url, payload, length, digest, refers_to in zip(*(batch[c] for c in names)):
                 writer = writer or BundleWriter(folder, frame_bytes)
                 refers_to = None if pd.isna(refers_to) else int(refers_to)
-                record = warc_record(page_id, url, payload or b"", length, digest, refers_to)
+                record = warc_record(page_id, url, payload or b"", length, digest, refers_to, date)
                 if (rows := writer.add(page_id, record)) is not None:
                     yield rows
                 if writer.size >= bundle_bytes:
