@@ -23,6 +23,7 @@ maxIter. All models of a fold are scored in a single pass over that fold.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -39,6 +40,8 @@ from farelab.ml.settings import ModelSettings
 from farelab.ml.split import assign_split
 from farelab.sources.workspace import glob_paths, run_id, touch
 
+log = logging.getLogger(__name__)
+
 CV_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),
@@ -180,6 +183,9 @@ def train_fare_model(
             if 0 < sizes.get(("train", k), 0) < by_side["train"]
         ]
 
+        if empty := sorted(set(range(settings.folds)) - set(usable)):
+            log.warning("Model %s: folds %s have no rows, so the mean error is over the other folds.", settings.name, empty)
+
         def score_fold(k: int) -> list[float | None]:
             fit_part = train.where(F.col("fold") != k)
             scored = train.where(F.col("fold") == k)

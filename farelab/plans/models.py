@@ -27,13 +27,13 @@ from farelab.operators import quotes as quote_ops
 from farelab.operators.routes import TAXI_LIKE
 from farelab.operators.trips import one_row_per_trip
 from farelab.plans.quotes import lyft_training_set, scan_lyft_quotes, scan_uber_quotes, uber_training_set
-from farelab.plans.trips import taxi_training_set, valid_trips
+from farelab.plans.trips import saved_taxi_training_set, valid_trips
 from farelab.sources.catalog import materialize
 from farelab.sources.tables import FARE_QUERIES, read_table
 from farelab.sources.workspace import fresh_dir, work_dir
 
 TRAINING_SETS = {
-    "taxi": taxi_training_set,
+    "taxi": saved_taxi_training_set,
     "uber": uber_training_set,
     "lyft": lyft_training_set,
 }
@@ -281,7 +281,7 @@ def backtest_quote_models(spark: SparkSession, data_dir: str, reg_param: float =
 
 
 def _taxi_encoded(spark: SparkSession, data_dir: str):
-    rows = taxi_training_set(spark, data_dir)
+    rows = saved_taxi_training_set(spark, data_dir)
     features = fit_feature_stages(rows, cfg.TAXI)
     return rows, features
 
@@ -289,7 +289,7 @@ def _taxi_encoded(spark: SparkSession, data_dir: str):
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency index of every categorical value of the three training sets."""
     counts = (
-        category_counts(taxi_training_set(spark, data_dir), "taxi", ["store_and_fwd_flag", "ratecodeid"])
+        category_counts(saved_taxi_training_set(spark, data_dir), "taxi", ["store_and_fwd_flag", "ratecodeid"])
         .unionByName(category_counts(uber_training_set(spark, data_dir), "uber", ["name"]))
         .unionByName(category_counts(lyft_training_set(spark, data_dir), "lyft", ["name"]))
     )

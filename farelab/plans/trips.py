@@ -13,6 +13,7 @@ from farelab.operators.ordering import with_positions
 from farelab.operators.stats import describe_columns
 from farelab.sources import catalog
 from farelab.operators.requests import parse_trip_requests
+from farelab.sources.derived import written_once
 from farelab.sources.files import read_request_files, write_csv
 from farelab.sources.tables import TAXI_TRIPS, read_table, table_path
 from farelab.sources.workspace import dataset_tag, fresh_dir, work_dir
@@ -91,6 +92,11 @@ def taxi_training_set(spark: SparkSession, data_dir: str, limit: int | None = op
     return ops.taxi_training_set(hourly_sample(spark, data_dir), limit)
 
 
+def saved_taxi_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxi training set, written on first use and reused until the raw trip files change."""
+    return written_once(taxi_training_set(spark, data_dir), f"{work_dir(spark, data_dir)}/taxi-training-set")
+
+
 def describe_taxi_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, stddev, min and max of each numeric column of the taxi training set."""
     return describe_columns(taxi_training_set(spark, data_dir), TRAINING_DESCRIBED)

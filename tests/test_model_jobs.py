@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from farelab.plans import models, streams
+from farelab.plans import models, streams, trips
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +58,7 @@ def test_training_reports_are_consistent(spark, sf001):
         assert len(rows) == 15 and sum(r["is_best"] for r in rows) == 1
         best = min(rows, key=lambda r: (r["mean_rmse"], r["max_iter"], [0.1, 0.01, 0.001, 1.0, 10.0].index(r["reg_param"])))
         assert best["is_best"] and (best["reg_param"], best["max_iter"]) == (metrics["reg_param"], metrics["max_iter"])
-    sizes = {"taxi": models.taxi_training_set(spark, sf001).count(),
+    sizes = {"taxi": trips.taxi_training_set(spark, sf001).count(),
              "uber": models.uber_training_set(spark, sf001).count(),
              "lyft": models.lyft_training_set(spark, sf001).count()}
     for name, n in sizes.items():
