@@ -1,13 +1,12 @@
-"""Near-duplicate vectors: an inverted multi-index, searched nearest cells first.
+"""Near-duplicate vectors: an inverted multi-index, of which a search visits the nearest cells.
 
 Unit vectors are cut into halves, and each half has a codebook of its own. The
 pairs of nearest codewords form a grid of cells, with as many cells as the
 product of the codebooks' sizes, so codebooks that grow with the root of the
-table keep the cells equally full. A search orders the words of each half by
-how far beyond their border the vector lies, and walks the two sequences
-together: the cells with the smallest sum come first, until the sum exceeds
-what the target recall needs. Every pair that it meets is verified in double
-precision.
+table keep the cells equally full. For each half, a search works out how far
+beyond each word's border the vector lies. It visits the cells with the
+smallest sums of both, up to the sum that the target recall needs. Every pair
+that it meets is verified in double precision.
 """
 
 from __future__ import annotations
@@ -218,7 +217,7 @@ def near_duplicate_vectors(
     A vector that is null, empty or all zero, or holds a null, NaN or infinite
     part links with nothing. The codebooks are fitted on at most `sample`
     distinct vectors of the most common length, taken by hash. Each has
-    `codewords` words, by default twice the root of the number of distinct vectors.
+    `codewords` words, by default the root of the number of distinct vectors.
     Searches go far enough to find the share `recall` of neighbours that are
     just similar enough, and more of nearer ones; vectors of other lengths,
     and all if `recall` is 1, miss none.
@@ -243,7 +242,7 @@ def near_duplicate_vectors(
         "distinct_vectors",
     )
     if codewords is None:
-        codewords = min(MOST_CODEWORDS, max(16, 2 * math.isqrt(distinct.count())))
+        codewords = min(MOST_CODEWORDS, max(16, math.isqrt(distinct.count())))
     fitted = distinct.where(F.size("embedding") == common["parts"]).orderBy("node").limit(sample).select("embedding").toPandas()
     index = fit_index(_matrix(fitted["embedding"]), cosine, codewords, recall)
     placed = stored(

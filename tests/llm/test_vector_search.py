@@ -19,7 +19,7 @@ def families(seed: int, count: int, parts: int = 32) -> np.ndarray:
 def compared(vectors: np.ndarray) -> float:
     """Vectors that an average search meets."""
     unit = unit_rows(vectors)
-    index = fit_index(vectors[:4000], 0.98, 2 * math.isqrt(len(vectors)))
+    index = fit_index(vectors[:4000], 0.98, math.isqrt(len(vectors)))
     (left, right), met = index.halves(unit), 0
     rows, cells = index.left.nearest(left), index.right.nearest(right)
     for low in range(0, 2000, 500):
