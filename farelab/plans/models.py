@@ -24,9 +24,11 @@ from farelab.ml.training import (
     ridge,
 )
 from farelab.operators import quotes as quote_ops
+from farelab.operators.journeys import expected_journeys, travel_rates
 from farelab.operators.routes import TAXI_LIKE
 from farelab.operators.trips import one_row_per_trip
 from farelab.plans.quotes import lyft_training_set, scan_lyft_quotes, scan_uber_quotes, uber_training_set
+from farelab.plans.responses import valid_requests
 from farelab.plans.trips import saved_taxi_training_set, valid_trips
 from farelab.sources.catalog import materialize
 from farelab.sources.tables import FARE_QUERIES, read_table
@@ -196,23 +198,15 @@ def predict_lyft_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict_job(spark, data_dir, "lyft")
 
 
-def compare_trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid trip's fare beside the uberX and Lyft costs predicted for it, and the cheapest.
+def with_quote_costs(spark: SparkSession, data_dir: str, journeys: DataFrame) -> DataFrame:
+    """Add uber_cost and lyft_cost: what the saved models predict for uberX and Lyft, without surge or primetime.
 
-    Both models score the same rows one after the other, without surge or
-    primetime, so the trips are read and shuffled once. A model that has not
-    seen its product gives null. Ties go to taxi, then uber.
+    A journey has `miles`, `seconds` and `started`. Both models score the same
+    rows one after the other, so these are read and shuffled once. A journey
+    with a null among the three, and a model that has not seen its product,
+    give null.
     """
-    start = F.col("journey_start_time")
-    out = one_row_per_trip(
-        valid_trips(spark, data_dir).select(
-            "trip_id",
-            F.col("fare_amount").alias("taxi_fare"),
-            F.col("trip_distance").alias("miles"),
-            F.timestamp_diff("SECOND", start, "journey_end_time").alias("seconds"),
-            start.alias("started"),
-        )
-    )
+    out = journeys
     trained = trained_all(spark, data_dir, tuple(TAXI_LIKE))
     for service, product in TAXI_LIKE.items():
         asked = out.withColumns(
@@ -229,10 +223,63 @@ def compare_trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         scored = score(load_model(spark, trained[service].model), asked, cfg.MODELS[service], keep=out.columns)
         out = scored.withColumnRenamed("prediction", f"{service}_cost").drop("status")
+    return out
+
+
+def cheapest_service() -> F.Column:
+    """Which of taxi_fare, uber_cost and lyft_cost is least; ties go in that order, null and NaN never win."""
     amounts = {s: F.when(~F.isnan(c), F.col(c)) for s, c in (("taxi", "taxi_fare"), ("uber", "uber_cost"), ("lyft", "lyft_cost"))}
     least = F.least(*amounts.values())
-    cheapest = F.coalesce(*[F.when(amount == least, s) for s, amount in amounts.items()])
-    return out.select("trip_id", "taxi_fare", "uber_cost", "lyft_cost", cheapest.alias("cheapest"))
+    return F.coalesce(*[F.when(amount == least, s) for s, amount in amounts.items()])
+
+
+def compare_trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid trip's fare beside the uberX and Lyft costs predicted for it, and the cheapest."""
+    start = F.col("journey_start_time")
+    trips = one_row_per_trip(
+        valid_trips(spark, data_dir).select(
+            "trip_id",
+            F.col("fare_amount").alias("taxi_fare"),
+            F.col("trip_distance").alias("miles"),
+            F.timestamp_diff("SECOND", start, "journey_end_time").alias("seconds"),
+            start.alias("started"),
+        )
+    )
+    priced = with_quote_costs(spark, data_dir, trips)
+    return priced.select("trip_id", "taxi_fare", "uber_cost", "lyft_cost", cheapest_service().alias("cheapest"))
+
+
+def estimate_request_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What taxi, uberX and Lyft would cost for each valid request, by the saved models.
+
+    A request has no distance or duration yet, so past trips tell how much
+    longer than the straight line people drive, and how fast at that hour.
+    """
+    past = travel_rates(one_row_per_trip(valid_trips(spark, data_dir)))
+    journeys = expected_journeys(valid_requests(spark, data_dir), past)
+    asked = journeys.withColumns(
+        {
+            "trip_distance": F.col("miles"),
+            "duration": F.col("seconds"),
+            "store_and_fwd_flag": F.lit("N"),
+            "ratecodeid": F.lit(1),
+            "start_hour": F.hour("started"),
+            "start_minute": F.minute("started"),
+            "start_second": F.second("started"),
+        }
+    )
+    taxi = load_model(spark, trained_paths(spark, data_dir, "taxi").model)
+    priced = score(taxi, asked, cfg.TAXI, keep=journeys.columns).withColumnRenamed("prediction", "taxi_fare")
+    priced = with_quote_costs(spark, data_dir, priced.drop("status"))
+    return priced.select(
+        "request_id",
+        F.col("miles").alias("distance"),
+        F.col("seconds").alias("duration"),
+        "taxi_fare",
+        "uber_cost",
+        "lyft_cost",
+        cheapest_service().alias("cheapest"),
+    )
 
 
 def quote_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

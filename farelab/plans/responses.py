@@ -118,19 +118,17 @@ def collect_lyft_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _collect(spark, data_dir, "lyft")
 
 
+def landed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and services that landed files have quotes for."""
+    uber, lyft = (
+        read_table(spark, data_dir, table).select("request_id", F.lit(provider).alias("provider"))
+        for table, provider in ((UBER_QUOTES, "uber"), (LYFT_QUOTES, "lyft"))
+    )
+    return uber.unionByName(lyft).where(F.col("request_id").isNotNull()).distinct()
+
+
 def requests_without_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests that no service answered, in landed files or recorded answers."""
     routed = req.route_requests(valid_requests(spark, data_dir))
-    all_responses = responses(spark, data_dir)
-    landed = (
-        read_table(spark, data_dir, UBER_QUOTES)
-        .select("request_id", F.lit("uber").alias("provider"))
-        .unionByName(
-            read_table(spark, data_dir, LYFT_QUOTES).select(
-                "request_id", F.lit("lyft").alias("provider")
-            )
-        )
-        .where(F.col("request_id").isNotNull())
-        .distinct()
-    )
-    return resp.unanswered_requests(routed, resp.attempt_outcomes(all_responses), landed)
+    outcomes = resp.attempt_outcomes(responses(spark, data_dir))
+    return resp.unanswered_requests(routed, outcomes, landed_keys(spark, data_dir))

@@ -13,6 +13,7 @@ from farelab.operators.ordering import with_positions
 from farelab.operators.stats import describe_columns
 from farelab.sources import catalog
 from farelab.operators.requests import parse_trip_requests
+from farelab.sources.column_stats import column_profile
 from farelab.sources.derived import written_once
 from farelab.sources.files import read_request_files, write_csv
 from farelab.sources.tables import TAXI_TRIPS, read_table, table_path
@@ -138,77 +139,22 @@ def rate_code_fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column statistics of the raw trip table, also stored with its catalog entry.
 
-    The catalog statistics (ANALYZE) and the returned profile are two
-    independent scans, so they run side by side; the profile is written to
-    the run's folder and read back.
+    The profile merges the stored statistics of each file, so only new files
+    are scanned for it. The catalog's own statistics are computed again when a
+    file has changed since; both run side by side.
     """
     tag = dataset_tag(data_dir)
     name = catalog.register_external_table(
         spark, catalog.table_name(TAXI_TRIPS, tag), table_path(data_dir, TAXI_TRIPS)
     )
-    out = fresh_dir(spark, data_dir, "trip-table-stats")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        analyzed = pool.submit(catalog.analyze_table, spark, name)
-        profile = catalog.materialize(column_profile(spark.table(name)).coalesce(1), out)
+        analyzed = pool.submit(catalog.analyze_changed_table, spark, name)
+        profile = column_profile(spark.table(name), f"{work_dir(spark, data_dir)}/column-stats/{TAXI_TRIPS}")
+        profile = catalog.materialize(profile.coalesce(1), fresh_dir(spark, data_dir, "trip-table-stats"))
         analyzed.result()
     return profile
 
 
-def distinct_estimate(c: F.Column, kind: str, lg_k: int = 14) -> F.Column:
-    """Estimated distinct non-null values of a column (DataSketches HLL sketch).
-
-    With lg_k = 14 the relative standard error is about 0.8%. The sketch
-    buffer is a compact object updated in constant time per row, and the
-    per-task sketches merge into one, so the shuffle is a few KB per task
-    whatever the table size. Doubles are counted by their text form, with
-    NaN as one value and -0.0 equal to 0.0.
-    """
-    if kind in ("double", "float"):
-        c = (c + F.lit(0.0)).cast("string")
-    elif kind not in ("bigint", "int"):
-        c = F.concat(F.lit("="), c.cast("string"))  # a sketch skips empty text
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
-
-
-def column_profile(df: DataFrame) -> DataFrame:
-    """Row count, nulls, distinct values, range and text length of every column.
-
-    One aggregation pass over the table; distinct counts are sketch estimates.
-    """
-    numeric = ("bigint", "int", "double", "float", "smallint", "tinyint")
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    fields = df.schema.fields
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        kind = f.dataType.simpleString()
-        aggs += [
-            F.count_if(c.isNull()).alias(f"nulls{i}"),
-            distinct_estimate(c, kind).alias(f"distinct{i}"),
-        ]
-        if kind in numeric:
-            aggs += [F.min(c.cast("double")).alias(f"min{i}"), F.max(c.cast("double")).alias(f"max{i}")]
-        else:
-            aggs += [F.max(F.length(c)).alias(f"len{i}")]
-    wide = df.agg(*aggs)
-    structs = []
-    for i, f in enumerate(fields):
-        kind = f.dataType.simpleString()
-        is_num = kind in numeric
-        structs.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(kind).alias("data_type"),
-                F.col("rows").alias("row_count"),
-                F.col(f"nulls{i}").cast("bigint").alias("null_count"),
-                F.col(f"distinct{i}").alias("distinct_count"),
-                (F.col(f"min{i}") if is_num else F.lit(None).cast("double")).alias("min_value"),
-                (F.col(f"max{i}") if is_num else F.lit(None).cast("double")).alias("max_value"),
-                (F.lit(None).cast("int") if is_num else F.col(f"len{i}")).alias("max_length"),
-            )
-        )
-    return wide.select(F.inline(F.array(*structs)))
-
-
 def upsert_curated_trips(spark: SparkSession, data_dir: str, batches: list[DataFrame] | None = None) -> DataFrame:
     """Merge trip batches into the persistent curated table keyed by trip_id.
 

@@ -7,12 +7,17 @@ files.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from farelab.sources.workspace import files_version
+
 PREFIX = "farelab"
+#: Table property that tells which files the entry's statistics are of.
+_ANALYZED = f"{PREFIX}.analyzed_files"
 
 
 def _ident(text: str) -> str:
@@ -54,6 +59,16 @@ def analyze_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
 
+def analyze_changed_table(spark: SparkSession, name: str) -> None:
+    """Like `analyze_table`, but only if the entry has no statistics of the table's present files."""
+    files = files_version(spark, spark.table(name).inputFiles())
+    version = hashlib.sha256(files.encode("utf-8")).hexdigest()
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    if properties.get(_ANALYZED) != version:
+        analyze_table(spark, name)
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_ANALYZED}' = '{version}')")
+
+
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write `df` as Parquet at the new path `path` and read it back.
 

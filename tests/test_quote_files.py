@@ -8,12 +8,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelab.ml.metrics import regression_metrics
 from farelab.operators.quotes import dedup_lyft_quotes, surge_by_hour
 from farelab.operators.responses import rejected_responses
-from farelab.plans.trips import distinct_estimate
 from farelab.sources.catalog import analyze_table, register_external_table
+from farelab.sources.column_stats import distinct_sketch
 from farelab.sources.files import write_csv
 from farelab.sources.quote_files import landed_lines, read_quote_files, unreadable_lines
 from farelab.sources.tables import LYFT_COLUMNS, UBER_COLUMNS
@@ -50,7 +51,7 @@ def test_lyft_files_of_all_four_layouts(spark, tmp_path):
     rows = read_quote_files(spark, path, "lyft").collect()
     assert sorted((r.request_id or 0, r.primetimeconfirmationtoken or "") for r in rows) == [
         (0, ""), (0, ""), (0, "token"), (5, ""), (6, "token"),
-    ]
+    ]
     assert {(r.ridetype, r.mincostcent, r.primetimepercentage) for r in rows} == {("lyft", 900, "25%")}
 
 
@@ -93,7 +94,7 @@ def test_statistics_stay_with_an_unchanged_table(spark, tmp_path):
     entry = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     assert "3 rows" in entry["Statistics"]
     table = spark.table(name)
-    assert table.select(distinct_estimate(table.flag, "string")).first()[0] == 3
+    assert table.select(F.hll_sketch_estimate(distinct_sketch(table.flag, "string"))).first()[0] == 3
     spark.sql(f"DROP TABLE {name}")
 
 
