@@ -27,7 +27,7 @@ SCRIPT_RANGES = [
     (0x10A0, "georgian"), (0x1100, "hangul"), (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"),
     (0x2000, "other"), (0x3040, "kana"), (0x3100, "other"), (0x3400, "han"), (0xA000, "other"),
     (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"), (0x20000, "han"), (0x32000, "other"),
-]
+]
 UNKNOWN = "und"
 #: Labelled texts of each language that the letter triples are counted in, at most.
 SAMPLE = 2_500

@@ -22,25 +22,64 @@ NOTICES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-MORE_NOTICES = {
-    "gnu general public license version 2": "gpl-2",
-    "gnu general public license version 3": "gpl-3",
-    "gnu lesser general public license": "lgpl",
-    "gnu affero general public license": "agpl",
-    "mozilla public license version 2": "mpl-2",
-    "bsd 2 clause license": "bsd-2-clause",
-    "bsd 3 clause license": "bsd-3-clause",
-    "cc by sa": "cc-by-sa",
-    "creative commons attribution license": "cc-by",
+#: Names of licences as notices write them; a version may follow.
+_NAMES = {
+    "apache license": "apache", "mozilla public license": "mpl", "eclipse public license": "epl",
+    "gnu general public license": "gpl", "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl", "gnu affero general public license": "agpl",
+    "gnu free documentation license": "gfdl", "common development and distribution license": "cddl",
+    "common public license": "cpl", "european union public licence": "eupl",
+    "academic free license": "afl", "open software license": "osl", "boost software license": "bsl",
+    "sil open font license": "ofl", "microsoft public license": "ms-pl", "python software foundation license": "psf",
+    "open database license": "odbl", "open data commons attribution license": "odc-by",
+}
+_VERSIONS = ["1", "1 1", "1 2", "1 3", "2", "2 1", "3"]
+#: Sentences that open the text of a licence, and other notices.
+_SENTENCES = {
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors": "bsd-3-clause",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "altered source versions must be plainly marked as such": "zlib",
+    "the mit license": "mit", "artistic license 2 0": "artistic-2",
+    "bsd 2 clause license": "bsd-2-clause", "bsd 3 clause license": "bsd-3-clause",
+    "simplified bsd license": "bsd-2-clause", "new bsd license": "bsd-3-clause", "isc license": "isc",
+    "cc0 1 0 universal": "cc0-1", "dedicated to the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
+#: Conditions of Creative Commons licences: short and long form.
+_CONDITIONS = {
+    "by": "attribution", "by sa": "attribution sharealike", "by nd": "attribution noderivatives",
+    "by nc": "attribution noncommercial", "by nc sa": "attribution noncommercial sharealike",
+    "by nc nd": "attribution noncommercial noderivatives",
+}
+
+
+def _more_notices() -> dict[str, str]:
+    """All phrases with their labels: each name alone and with each version, and both forms of Creative Commons."""
+    found = dict(_SENTENCES)
+    for name, label in _NAMES.items():
+        found[name] = label
+        for version in _VERSIONS:
+            labelled = f"{label}-{version.replace(' ', '.')}"
+            for words in (f"{name} version {version}", f"{name} v {version}", f"{name} v{version}", f"{name} {version}"):
+                found[words] = labelled
+    for short, long in _CONDITIONS.items():
+        label = f"cc-{short.replace(' ', '-')}"
+        found |= {f"cc {short}": label, f"creative commons {long}": label}
+    return found
+
+
+MORE_NOTICES = _more_notices()
 TAG = "spdx-license-identifier:"
-#: How freely a licence lets a text be used, from 0 (not at all) to 1; others count as 0.5.
+#: How freely licences, of any version, let a text be used, from 0 (not at all) to 1; others count as 0.5.
 FREEDOM = {
-    "mit": 1.0, "apache-2": 1.0, "bsd-2-clause": 1.0, "bsd-3-clause": 1.0, "cc-by": 1.0, "cc0-1": 1.0,
-    "isc": 1.0, "unlicense": 1.0, "mpl-2": 0.75, "lgpl": 0.75, "gpl-2": 0.5, "gpl-3": 0.5, "agpl": 0.5,
-    "cc-by-sa": 0.5, "cc-by-nc": 0.25, "all-rights-reserved": 0.0,
-}
+    "mit": 1.0, "apache": 1.0, "bsd": 1.0, "bsd-2-clause": 1.0, "bsd-3-clause": 1.0, "cc-by": 1.0, "cc0": 1.0,
+    "isc": 1.0, "unlicense": 1.0, "zlib": 1.0, "bsl": 1.0, "psf": 1.0, "odc-by": 1.0, "public-domain": 1.0,
+    "mpl": 0.75, "lgpl": 0.75, "epl": 0.75, "cddl": 0.75, "gpl": 0.5, "agpl": 0.5, "cc-by-sa": 0.5,
+    "cc-by-nc": 0.25, "cc-by-nd": 0.25, "cc-by-nc-sa": 0.25, "cc-by-nc-nd": 0.25, "all-rights-reserved": 0.0,
+}
 #: What an exception (`GPL-2.0 WITH Classpath-exception-2.0`) leaves of a licence's limits.
 EXCEPTION_FREEDOM = 0.75
 
@@ -58,6 +97,11 @@ def license_name(identifier: str) -> str:
     return re.sub(r"\.0$", "", name)
 
 
+def freedom(label: str) -> float:
+    """How freely a licence lets a text be used."""
+    return FREEDOM.get(re.sub(r"-[0-9.]+$", "", label), 0.5)
+
+
 def parse_expression(text: str, start: int = 0) -> list[str]:
     """The expression that a text has from `start` to the end of the line, in postfix order.
 
@@ -103,7 +147,7 @@ def evaluate(postfix: list[str]) -> tuple[set[str], float]:
     for token in postfix:
         if token not in _PRIORITY:
             name = license_name(token)
-            stack.append(({name}, FREEDOM.get(name, 0.5)))
+            stack.append(({name}, freedom(name)))
             continue
         right, left = stack.pop(), stack.pop()
         if token == "with":
@@ -126,13 +170,15 @@ def scan_text(text: str | None, notices: ahocorasick.Automaton, tags: ahocorasic
     raw = (text or "").encode("utf-8", "replace")
     words = raw.translate(_NO_WORD).split()
     line = f" {b' '.join(words).decode('latin-1')} "
-    starts, base, labels, freedom = [], set(), set(), []
+    starts, base, longest = [], set(), {}
     for end, (phrase, label, is_base) in notices.iter(line):
-        labels.add(label)
-        freedom.append(FREEDOM.get(label, 0.5))
+        start = end - len(phrase) - 1
+        longest[start] = label  # a longer phrase from the same start ends later, and says more
         if is_base:
             base.add(label)
-            starts.append(end - len(phrase) - 1)
+            starts.append(start)
+    labels = base | set(longest.values())
+    free_by = [freedom(label) for label in labels]
     expressions = []
     plain = raw.lower().decode("latin-1")
     for end, _ in tags.iter(plain):
@@ -140,10 +186,10 @@ def scan_text(text: str | None, notices: ahocorasick.Automaton, tags: ahocorasic
         names, free = evaluate(postfix)
         if names:
             labels |= names
-            freedom.append(free)
+            free_by.append(free)
             expressions.append(" ".join(postfix))
     places = [line.count(" ", 0, at) for at in (min(starts), max(starts))] if starts else [None, None]
-    score = min(freedom) if freedom else 0.0
+    score = min(free_by, default=0.0)
     return len(words), len(starts), *places, ",".join(sorted(base)), ",".join(sorted(labels)), expressions, score
 
 

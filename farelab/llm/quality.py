@@ -27,9 +27,10 @@ from farelab.llm.sampling import bounded_sample
 CHUNK, STEP = 256, 224
 #: Bytes under a filter, bytes that it moves on by, and the sizes of the layers.
 WIDTH, STRIDE, BYTE_PARTS, FILTERS, HIDDEN = 8, 2, 4, 48, 16
-#: Labelled texts that the network is trained on, and chunks taken of each, at most.
-SAMPLE, SAMPLE_CHUNKS = 4000, 32
-_AT_ONCE = 64
+#: Labelled texts that the network is trained on, at most.
+SAMPLE = 4000
+#: Chunks that filters and gradients are worked out for at once, which bounds the memory for a very long text.
+_AT_ONCE, _GRADIENTS_AT_ONCE = 64, 2048
 
 
 def chunks_of(text: str | None) -> np.ndarray:
@@ -127,13 +128,16 @@ def _gradients(net: Network, chunks: np.ndarray, starts: np.ndarray, labels: np.
     d_units += d_both[text, HIDDEN:] * (units == both[text, HIDDEN:])
     d_units *= units > 0
     d_pooled = (d_units @ net.hidden.T) * (pooled > 0)
-    # Only the window of the strongest response gets a filter's gradient.
-    at = places[:, :, None] * STRIDE + np.arange(WIDTH)
-    seen = chunks[np.arange(len(chunks))[:, None, None], at]
-    under = net.bytes_[seen].reshape(len(chunks), FILTERS, -1)
-    d_filters = np.einsum("cf,cfw->wf", d_pooled, under, optimize=True)
-    d_under = (d_pooled[:, :, None] * net.filters.T).reshape(-1, BYTE_PARTS)
-    d_bytes = np.stack([np.bincount(seen.ravel(), d_under[:, k], 256) for k in range(BYTE_PARTS)], axis=1)
+    d_filters, d_bytes = np.zeros_like(net.filters), np.zeros_like(net.bytes_)
+    for low in range(0, len(chunks), _GRADIENTS_AT_ONCE):
+        part = slice(low, low + _GRADIENTS_AT_ONCE)
+        # Only the window of the strongest response gets a filter's gradient.
+        at = places[part, :, None] * STRIDE + np.arange(WIDTH)
+        seen = chunks[part][np.arange(len(at))[:, None, None], at]
+        under = net.bytes_[seen].reshape(len(at), FILTERS, -1)
+        d_filters += np.einsum("cf,cfw->wf", d_pooled[part], under, optimize=True)
+        d_under = (d_pooled[part, :, None] * net.filters.T).reshape(-1, BYTE_PARTS)
+        d_bytes += np.stack([np.bincount(seen.ravel(), d_under[:, k], 256) for k in range(BYTE_PARTS)], axis=1)
     return [d_bytes, d_filters, d_pooled.sum(0), pooled.T @ d_units, d_units.sum(0), d_logit @ both, d_logit.sum()[None]]
 
 
@@ -165,16 +169,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Net
     """Train on the documents of at most `sample` labels, the same ones in every run.
 
     `docs` has doc_id and text, `labels` has doc_id and label (0 or 1). Rows
-    without a doc_id, text or label are left out. If a text is very long,
-    chunks spread evenly over it stand for it in training, never in scoring.
+    without a doc_id, text or label are left out. All chunks of a text take part.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            taken = [chunks_of(t) for t in batch["text"]]
-            taken = [c[np.linspace(0, len(c) - 1, min(len(c), SAMPLE_CHUNKS)).astype(int)] for c in taken]
-            yield pd.DataFrame({"label": batch["label"], "chunks": [c.tobytes() for c in taken]})
-
     usable = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", F.col("label").cast("int"))
     chosen = bounded_sample(usable, sample)
     rows = (
@@ -183,11 +180,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Net
         .join(F.broadcast(chosen), "doc_id")  # at most `sample` small rows
         .dropDuplicates(["doc_id", "label"])
         .orderBy("doc_id", "label")
-        .mapInPandas(cut, "label int, chunks binary")
+        .select("label", "text")
         .toPandas()
     )
-    texts = [np.frombuffer(c, dtype=np.uint8).reshape(-1, CHUNK) for c in rows["chunks"]]
-    return train(texts, rows["label"].to_numpy())
+    return train([chunks_of(t) for t in rows["text"]], rows["label"].to_numpy())
 
 
 def score_quality(text: Column, net: Network) -> Column:

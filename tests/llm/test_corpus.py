@@ -47,7 +47,7 @@ def docs(spark):
         (1, base, "a", "x"), (2, base, "a", "x"), (3, base.replace("w1", "v1", 1) + " end", "b", None),
         (4, words(2, 300), None, "x"), (5, None, "a", "x"), (6, "", "b", "x"), (7, "Two words", "b", "x"),
         (8, "two WORDS", "b", "x"), (9, words(3, 30_000), "c", "x"), (10, " \n\t ", "c", "x"), (10, " \n\t ", "c", "x"),
-    ]
+    ]
     return spark.createDataFrame(rows, DOCS)
 
 
@@ -215,7 +215,7 @@ def test_viterbi_path_is_the_best_of_all_paths():
 def test_licenses(spark, no_docs):
     assert parse_expression("MIT OR (Apache-2.0 AND GPL-2.0 WITH Some-exception) rest") == [
         "mit", "apache-2.0", "gpl-2.0", "some-exception", "with", "and", "or",
-    ]
+    ]
     assert evaluate(parse_expression("(MIT OR GPL-3.0-only) AND CC-BY-NC-4.0"))[0] == {"mit", "gpl-3", "cc-by-nc-4"}
     many = " OR ".join(["MIT"] * 500 + ["ISC"])  # however long it is
     assert evaluate(parse_expression(f"tag: {many}\nAND BSD", 4))[0] == {"mit", "isc"}
@@ -237,7 +237,7 @@ def test_archives_read_back(spark):
     assert {i: (r.record_type, r.refers_to) for i, r in got.items()} == {
         3: ("revisit", 1), 1: ("response", None), 2: ("response", None),
         4: ("response", None), 5: ("response", None), 6: ("response", None),
-    }
+    }
     for page_id, _, html in rows:
         raw = (html or "").encode()
         assert (got[page_id].payload_bytes, got[page_id].payload_digest) == (len(raw), hashlib.sha256(raw).hexdigest())
