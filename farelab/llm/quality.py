@@ -27,10 +27,9 @@ from farelab.llm.sampling import bounded_sample
 CHUNK, STEP = 256, 224
 #: Bytes under a filter, bytes that it moves on by, and the sizes of the layers.
 WIDTH, STRIDE, BYTE_PARTS, FILTERS, HIDDEN = 8, 2, 4, 48, 16
-#: Labelled texts that the network is trained on, at most.
-SAMPLE = 4000
-#: Chunks that filters and gradients are worked out for at once, which bounds the memory for a very long text.
-_AT_ONCE, _GRADIENTS_AT_ONCE = 64, 2048
+#: Labelled texts that the network is trained on, at most, and chunks of a text that one training step takes.
+SAMPLE, STEP_CHUNKS = 4000, 32
+_AT_ONCE = 64
 
 
 def chunks_of(text: str | None) -> np.ndarray:
@@ -128,16 +127,13 @@ def _gradients(net: Network, chunks: np.ndarray, starts: np.ndarray, labels: np.
     d_units += d_both[text, HIDDEN:] * (units == both[text, HIDDEN:])
     d_units *= units > 0
     d_pooled = (d_units @ net.hidden.T) * (pooled > 0)
-    d_filters, d_bytes = np.zeros_like(net.filters), np.zeros_like(net.bytes_)
-    for low in range(0, len(chunks), _GRADIENTS_AT_ONCE):
-        part = slice(low, low + _GRADIENTS_AT_ONCE)
-        # Only the window of the strongest response gets a filter's gradient.
-        at = places[part, :, None] * STRIDE + np.arange(WIDTH)
-        seen = chunks[part][np.arange(len(at))[:, None, None], at]
-        under = net.bytes_[seen].reshape(len(at), FILTERS, -1)
-        d_filters += np.einsum("cf,cfw->wf", d_pooled[part], under, optimize=True)
-        d_under = (d_pooled[part, :, None] * net.filters.T).reshape(-1, BYTE_PARTS)
-        d_bytes += np.stack([np.bincount(seen.ravel(), d_under[:, k], 256) for k in range(BYTE_PARTS)], axis=1)
+    # Only the window of the strongest response gets a filter's gradient.
+    at = places[:, :, None] * STRIDE + np.arange(WIDTH)
+    seen = chunks[np.arange(len(chunks))[:, None, None], at]
+    under = net.bytes_[seen].reshape(len(chunks), FILTERS, -1)
+    d_filters = np.einsum("cf,cfw->wf", d_pooled, under, optimize=True)
+    d_under = (d_pooled[:, :, None] * net.filters.T).reshape(-1, BYTE_PARTS)
+    d_bytes = np.stack([np.bincount(seen.ravel(), d_under[:, k], 256) for k in range(BYTE_PARTS)], axis=1)
     return [d_bytes, d_filters, d_pooled.sum(0), pooled.T @ d_units, d_units.sum(0), d_logit @ both, d_logit.sum()[None]]
 
 
@@ -145,16 +141,22 @@ def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = 900, batch:
     """Fit the network to chunks of texts (an array for each text) and labels 0 and 1.
 
     Both labels get the same weight in all: rarer ones are drawn more often.
+    A long text is dealt out to parts that each spread over all of it. Each
+    time it is drawn, its next part is used, so that none of it is left out.
     """
     net, rng = Network.new(seed), np.random.default_rng(seed)
     if not len(texts):
         return net
     names = list(vars(net))
     first, second = ([np.zeros_like(getattr(net, n)) for n in names] for _ in range(2))
+    parts, drawn = [-(-len(t) // STEP_CHUNKS) for t in texts], [0] * len(texts)
     share = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum()))
     for step in range(1, steps + 1):
         chosen = rng.choice(len(texts), batch, p=share / share.sum())
-        own = [texts[i] for i in chosen]
+        own = []
+        for i in chosen:
+            own.append(texts[i][drawn[i] % parts[i] :: parts[i]])
+            drawn[i] += 1
         starts = np.cumsum([0, *map(len, own[:-1])])
         rate = 0.004 * (1 - step / (steps + 1))
         for i, (name, d) in enumerate(zip(names, _gradients(net, np.concatenate(own), starts, labels[chosen]))):

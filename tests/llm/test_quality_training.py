@@ -7,14 +7,14 @@ import numpy as np
 from farelab.llm import quality
 
 
-def test_gradients_do_not_depend_on_how_many_chunks_are_taken_at_once(monkeypatch):
-    rng = np.random.default_rng(1)
-    chunks, starts, labels = rng.integers(0, 256, (50, quality.CHUNK), dtype=np.uint8), np.array([0, 3, 40]), np.array([0, 1, 1])
-    net = quality.Network.new(2)
-    whole = quality._gradients(net, chunks, starts, labels)
-    monkeypatch.setattr(quality, "_GRADIENTS_AT_ONCE", 7)
-    for a, b in zip(whole, quality._gradients(net, chunks, starts, labels)):
-        np.testing.assert_allclose(a, b, rtol=1e-4, atol=1e-6)
+def test_all_chunks_of_a_long_text_are_used_in_turn(monkeypatch):
+    seen = []
+    real = quality._gradients
+    monkeypatch.setattr(quality, "_gradients", lambda net, chunks, *rest: seen.append(chunks) or real(net, chunks, *rest))
+    long = np.arange(100, dtype=np.uint8)[:, None].repeat(quality.CHUNK, 1)
+    quality.train([long, long[:1]], np.array([1, 0]), steps=4, batch=8)
+    assert set(np.concatenate(seen)[:, 0]) == set(range(100))
+    assert max(map(len, seen)) <= 8 * quality.STEP_CHUNKS
 
 
 def test_the_middle_of_a_long_text_takes_part_in_training(spark, monkeypatch):
