@@ -34,9 +34,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter, in no language of the labelled ones, or in which no language prevails."""
     model = fit_languages(docs)
-    usual = usual_fits(docs, model)
-    labelled = docs.select(F.struct("*").alias("doc"), label_languages(F.col("text"), model).alias("language"))
     language = F.col("language")
+    labelled = docs.select(F.struct("*").alias("doc"), label_languages(F.col("text"), model).alias("language"))
+    labelled = stored(labelled, "labelled_documents")
+    usual = usual_fits(labelled.select("doc.text", "doc.lang", language), model, language)
     return labelled.where(fits_known(language, usual) & (language["score"] >= LEAST_LANGUAGE_SHARE)).select("doc.*")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelab.llm.memory import lean
-from farelab.llm.sampling import sample_of_each
+from farelab.llm.members import without_repeats
 
 #: First code points of ranges and their scripts; a range ends where the next one starts.
 SCRIPT_RANGES = [
@@ -29,12 +29,12 @@ SCRIPT_RANGES = [
     (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"), (0x20000, "han"), (0x32000, "other"),
 ]
 UNKNOWN = "und"
-#: Labelled texts of each language that the letter triples are counted in, at most.
-SAMPLE = 2_500
+#: What a triple that a language has not shown counts for: so many times, or this share of all its triples if that is more.
+UNSEEN_TIMES, UNSEEN_SHARE = 0.1, 2e-8
 #: What a change of language costs, in natural logarithms of probability.
 SWITCH_PENALTY = 12.0
-#: Labelled texts of each language that show how well texts usually fit; from so many letters on, longer texts vary no less.
-FIT_SAMPLE, STEADY_LETTERS = 500, 50
+#: From so many letters on, the fit of longer texts varies no less.
+STEADY_LETTERS = 50
 #: How many times the usual deviation a text may fit worse than usual, and the least deviation for one letter.
 MOST_DEVIATIONS, LEAST_DEVIATION = 8.0, 2.5
 _TRIPLES = 1 << 16
@@ -142,8 +142,8 @@ def best_path(fit: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray
     return path
 
 
-def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from at most `sample` rows of text and lang for each language, the same ones in every run.
+def fit_languages(labelled: DataFrame) -> LanguageModel:
+    """Learn from all rows of text and lang; repeated rows count once.
 
     Rows without a text or lang are left out. Letter triples and words per
     script are counted in the tasks and added up across them; the driver gets
@@ -153,20 +153,24 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
+                triples, scripts = np.zeros(_TRIPLES, dtype=np.int64), np.zeros(len(_SCRIPTS), dtype=np.int64)
                 for words in words_of(rows["text"].tolist()):
-                    for kind, found in (("triple", words.triples), ("script", scripts_of(words.initials))):
-                        item, times = np.unique(found, return_counts=True)
-                        yield pd.DataFrame({"lang": lang, "kind": kind, "item": item, "times": times})
+                    triples += np.bincount(words.triples, minlength=_TRIPLES)
+                    scripts += np.bincount(scripts_of(words.initials), minlength=len(_SCRIPTS))
+                for kind, times in (("triple", triples), ("script", scripts)):
+                    item = np.flatnonzero(times)
+                    yield pd.DataFrame({"lang": lang, "kind": kind, "item": item, "times": times[item]})
 
     usable = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
-    counted = sample_of_each(usable, "lang", sample).mapInPandas(lean(count), "lang string, kind string, item int, times long")
+    counted = without_repeats(usable).mapInPandas(lean(count), "lang string, kind string, item int, times long")
     rows = counted.groupBy("lang", "kind", "item").agg(F.sum("times").alias("times")).toPandas()
     languages = sorted(set(rows["lang"]))
     triples, scripts = np.zeros((_TRIPLES, len(languages))), np.zeros((len(_SCRIPTS), len(languages)))
     for table, kind in ((triples, "triple"), (scripts, "script")):
         own = rows[rows["kind"] == kind]
         table[own["item"], np.searchsorted(languages, own["lang"])] = own["times"]
-    share = (triples + 0.1) / (triples + 0.1).sum(axis=0)
+    triples += np.maximum(UNSEEN_TIMES, UNSEEN_SHARE * triples.sum(axis=0))
+    share = triples / triples.sum(axis=0)
     uses = scripts > 0.02 * scripts.sum(axis=0)
     return LanguageModel(languages, np.log(share).astype(np.float32), uses)
 
@@ -232,12 +236,26 @@ def _steadiness(letters: Column) -> Column:
     return 1 / (1 / letters + 1 / F.lit(STEADY_LETTERS))
 
 
-def usual_fits(labelled: DataFrame, model: LanguageModel, sample: int = FIT_SAMPLE) -> dict[str, tuple[float, float]]:
-    """How well labelled texts fit each language: the mean, and the deviation for one letter."""
-    usable = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
-    found = sample_of_each(usable, "lang", sample).select(label_languages(F.col("text"), model).alias("x")).where("x.letters > 0")
-    weight, fit = _steadiness(F.col("x.letters")), F.col("x.fit")
-    sums = found.groupBy("x.lang_pred").agg(
+def usual_fits(
+    labelled: DataFrame, model: LanguageModel, language: Column | None = None
+) -> dict[str, tuple[float, float]]:
+    """How well labelled texts fit each language: the mean, and the deviation for one letter.
+
+    All rows with a text and lang take part; repeated rows count once. If the
+    rows have been through `label_languages` already, `language` is its result.
+    """
+    found = (
+        labelled.where("text is not null and lang is not null")
+        .select(
+            F.xxhash64("text", F.col("lang").cast("string")).alias("row"),
+            (label_languages(F.col("text"), model) if language is None else language).alias("x"),
+        )
+        .select("row", "x.lang_pred", "x.letters", "x.fit")
+        .where("letters > 0")
+        .distinct()
+    )
+    weight, fit = _steadiness(F.col("letters")), F.col("fit")
+    sums = found.groupBy("lang_pred").agg(
         F.count("*").alias("n"), F.sum(weight).alias("w"), F.sum(weight * fit).alias("wf"), F.sum(weight * fit * fit).alias("wff")
     )
     return {

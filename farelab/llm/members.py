@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelab.llm.store import stored
+
 #: Bits of the bitmap. The more of them the keys set, the more other rows pass.
 BITS = 1 << 26
 
@@ -27,3 +29,12 @@ def with_possible_member(rows: DataFrame, key: str, members: DataFrame) -> DataF
     is_set = byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0
     found = rows.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "_bucket", "left")
     return found.withColumn("possible", F.col(key).isNotNull() & F.coalesce(is_set, F.lit(False))).drop("_bucket", "_bits")
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Each different row once. Only rows that may occur again are shuffled."""
+    keyed = rows.withColumn("_row", F.xxhash64(*rows.columns))
+    repeated = stored(keyed.groupBy("_row").count().where("count > 1").select("_row"), "repeated_rows")
+    marked = with_possible_member(keyed, "_row", repeated)
+    once = marked.where("possible").dropDuplicates(["_row"])
+    return marked.where("not possible").unionByName(once).select(*rows.columns)
