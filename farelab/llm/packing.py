@@ -26,7 +26,7 @@ from farelab.llm.memory import give_back, lean
 SEQUENCE_TOKENS, END_ID = 2048, 0
 #: Pieces that are packed together without their ids, and bytes of text that are packed together with them.
 GROUP_PIECES, GROUP_BYTES = 100_000, 1 << 22
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000
 
 
 @cache
@@ -83,41 +83,50 @@ class TextEncoder:
         return b"".join(found)
 
 
-def tokenize_pieces(
-    docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS, with_ids: bool = True, place: str | None = None
-) -> DataFrame:
+class PieceCutter:
+    """Cuts documents' token ids into pieces of at most `tokens`. One cutter serves one task."""
+
+    def __init__(self, tokenizer_path: str, tokens: int, with_ids: bool, with_place: bool) -> None:
+        self.tokenizer_path, self.tokens, self.with_ids = tokenizer_path, tokens, with_ids
+        kinds = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids_crc32": "long"}
+        self.kinds = kinds | ({"ids": "array<int>"} if with_ids else {}) | ({"place": "long"} if with_place else {})
+        self.encoder: TextEncoder | None = None
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{n} {t}" for n, t in self.kinds.items())
+
+    def cut(self, docs: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """The pieces of rows of doc_id, text and, if it is kept, place."""
+        self.encoder = self.encoder or TextEncoder(tokenizer(self.tokenizer_path))
+        end = np.array([END_ID], dtype="<u4").tobytes()
+        for low in range(0, len(docs), 500):
+            rows = []
+            for doc_id, text, *at_place in docs.iloc[low : low + 500].itertuples(index=False):
+                own = self.encoder.encode(text or "") + end
+                for piece, at in enumerate(range(0, len(own), 4 * self.tokens)):
+                    cut = own[at : at + 4 * self.tokens]
+                    ids = [np.frombuffer(cut, dtype="<i4")] if self.with_ids else []
+                    rows.append((doc_id, piece, at // 4, len(cut) // 4, zlib.crc32(cut), *ids, *at_place))
+            pieces = pd.DataFrame(rows, columns=list(self.kinds))
+            yield pieces.assign(doc_id=pd.array([r[0] for r in rows], dtype="Int64"))
+
+
+def tokenize_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
     """The token ids of each document and its end mark, cut only if longer than `tokens`.
 
-    Takes doc_id (long) and text (null: empty); other columns are ignored,
-    but the long column that `place` names is kept as place.
+    Takes doc_id (long) and text (null: empty); other columns are ignored.
     Returns one row per piece: doc_id, piece (from 0), start (the document's
     ids before it), length, ids_crc32 (of the ids as little-endian 32-bit
     numbers) and, unless `with_ids` is false, ids.
     """
-    end = np.array([END_ID], dtype="<u4").tobytes()
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids, *["place"] * bool(place)]
+    cutter = PieceCutter(tokenizer_path, tokens, with_ids, with_place=False)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(tokenizer(tokenizer_path))
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                part, rows = batch.iloc[low : low + 500], []
-                for doc_id, text, *at_place in part.itertuples(index=False):
-                    own = encoder.encode(text or "") + end
-                    for piece, at in enumerate(range(0, len(own), 4 * tokens)):
-                        cut = own[at : at + 4 * tokens]
-                        ids = [np.frombuffer(cut, dtype="<i4")] if with_ids else []
-                        rows.append((doc_id, piece, at // 4, len(cut) // 4, zlib.crc32(cut), *ids, *at_place))
-                pieces = pd.DataFrame(rows, columns=names)
-                yield pieces.assign(doc_id=pieces["doc_id"].astype("Int64"))
-
-    places = [F.col(place).cast("long").alias("place")] if place else []
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *places).mapInPandas(
-        lean(encode),
-        "doc_id long, piece int, start long, length long, ids_crc32 long"
-        + ", ids array<int>" * with_ids
-        + ", place long" * bool(place),
-    )
+            yield from cutter.cut(batch)
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(lean(encode), cutter.schema)
 
 
 def sum_of_squares_packing(lengths: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,6 +158,21 @@ def sum_of_squares_packing(lengths: np.ndarray, tokens: int) -> tuple[np.ndarray
     return sequence, offset
 
 
+def _pack(pieces: pa.Table, group: int, tokens: int) -> pa.Table:
+    """Add sequence_id and offset to the pieces of one group."""
+    # Only the short columns are sorted; the ids stay where they are.
+    order = [*["place"] * ("place" in pieces.column_names), "doc_id", "piece", "ids_crc32"]
+    keys = pieces.select([*order, "length"]).to_pandas().sort_values(order, kind="stable")
+    sequence, offset = sum_of_squares_packing(keys["length"].to_numpy(), tokens)
+    openers = sequence[offset == 0]
+    number = np.empty(len(openers), dtype=np.int64)
+    number[openers] = np.arange(len(openers))
+    placed = pd.DataFrame({"sequence_id": (group << 32) + number[sequence], "offset": offset}, index=keys.index).sort_index()
+    for name in placed:
+        pieces = pieces.append_column(name, pa.array(placed[name].to_numpy()))
+    return pieces
+
+
 def pack_pieces(pieces: DataFrame, group: Column, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place pieces into as few sequences of `tokens` as they can fill.
 
@@ -156,23 +180,13 @@ def pack_pieces(pieces: DataFrame, group: Column, tokens: int = SEQUENCE_TOKENS)
     task's memory, and each group may leave one sequence or so half empty.
     Adds sequence_id (unique over all groups) and offset (a piece's place in
     its sequence, from 0 and without gaps). Sequences are numbered by group and
-    then by the place (if pieces have one) or the doc_id of their first piece.
+    then by the doc_id of their first piece.
     """
-    names = pieces.columns
-    order = [*["place"] * ("place" in pieces.columns), "doc_id", "piece", "ids_crc32"]
 
     def pack(rows: pa.Table) -> pa.Table:
-        # Only the short columns are sorted; the ids stay where they are.
-        keys = rows.select([*order, "length"]).to_pandas().sort_values(order, kind="stable")
-        sequence, offset = sum_of_squares_packing(keys["length"].to_numpy(), tokens)
-        openers = sequence[offset == 0]
-        number = np.empty(len(openers), dtype=np.int64)
-        number[openers] = np.arange(len(openers))
-        first = rows["pack_group"][0].as_py() << 32
-        placed = pd.DataFrame({"sequence_id": first + number[sequence], "offset": offset}, index=keys.index).sort_index()
+        placed = _pack(rows.drop_columns("pack_group"), rows["pack_group"][0].as_py(), tokens)
         give_back()
-        columns = [rows[n] for n in names] + [pa.array(placed[n].to_numpy()) for n in placed]
-        return pa.table(columns, names=[*names, *placed])
+        return placed
 
     schema = ", ".join(f"{n} {t}" for n, t in pieces.dtypes)
     return (
@@ -182,6 +196,32 @@ def pack_pieces(pieces: DataFrame, group: Column, tokens: int = SEQUENCE_TOKENS)
     )
 
 
+def pack_in_order(docs: DataFrame, place: str, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
+    """Tokenize and pack documents stretch by stretch of the order that the column `place` gives.
+
+    The texts of a stretch come together before they become ids, so a task
+    holds the texts and ids of one stretch only. Keeps place; sequences are
+    numbered by the place of their first piece.
+    """
+    cutter = PieceCutter(tokenizer_path, tokens, with_ids, with_place=True)
+    kinds = {"int": pa.int32(), "long": pa.int64(), "array<int>": pa.list_(pa.int32())}
+
+    def pack(rows: pa.Table) -> pa.Table:
+        schema = pa.schema([(n, kinds[t]) for n, t in cutter.kinds.items()])
+        cut = cutter.cut(rows.select(["doc_id", "text", "place"]).to_pandas(integer_object_nulls=True))
+        pieces = pa.concat_tables(pa.Table.from_pandas(p, schema, preserve_index=False) for p in cut)
+        placed = _pack(pieces, rows["pack_group"][0].as_py(), tokens)
+        give_back()
+        return placed
+
+    at = F.col(place).cast("long")
+    return (
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", at.alias("place"), F.floor(at / GROUP_BYTES).alias("pack_group"))
+        .groupBy("pack_group")
+        .applyInArrow(pack, f"{cutter.schema}, sequence_id long, offset long")
+    )
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -189,7 +229,7 @@ def pack_documents(
     with_ids: bool = True,
     place: str | None = None,
 ) -> DataFrame:
-    """Tokenize all documents and pack them; see `tokenize_pieces` and `pack_pieces`.
+    """Tokenize all documents and pack them; see `tokenize_pieces`, `pack_pieces` and `pack_in_order`.
 
     Documents are dealt to groups by hash. If `place` names a column with each
     document's place in an order, counted in bytes of text, a group is a
@@ -198,9 +238,9 @@ def pack_documents(
     piece that holds only the end mark; repeated rows are packed as often as
     they occur; an empty table gives no rows.
     """
-    pieces = tokenize_pieces(docs, tokenizer_path, tokens, with_ids, place)
     if place:
-        return pack_pieces(pieces, F.floor(F.col("place") / GROUP_BYTES), tokens)
+        return pack_in_order(docs, place, tokenizer_path, tokens, with_ids)
+    pieces = tokenize_pieces(docs, tokenizer_path, tokens, with_ids)
     if with_ids:
         groups = round((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / GROUP_BYTES)
     else:

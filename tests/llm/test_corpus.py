@@ -297,3 +297,15 @@ def test_texts_of_unlearned_languages_do_not_fit(spark):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     got = frame.select("i", fits_known(language, usual_fits(labelled, model)).alias("x")).orderBy("i").collect()
     assert [r.x for r in got] == [True, True, False, False, False]
+
+
+def test_packing_in_order_takes_texts_by_stretch(spark):
+    """Texts are dealt out before they become ids, so that no task holds the ids of thousands of texts."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(2**60 + 1, "one two", 0), (None, None, 8), (7, "word " * 5000, 9), (2**60 + 1, "one two", GROUP_BYTES)]
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, place long"), path, place="place")
+    assert "MapInPandas" not in packed._jdf.queryExecution().executedPlan().toString()
+    got = [(r.doc_id, r.piece, r.start, r.place) for r in packed.orderBy("place", "piece").collect()]
+    long_text = [(7, i, 2048 * i, 9) for i in range(len(got) - 3)]
+    assert got == [(2**60 + 1, 0, 0, 0), (None, 0, 0, 8), *long_text, (2**60 + 1, 0, 0, GROUP_BYTES)]
+    assert len(long_text) > 1 and packed.select("sequence_id").distinct().count() == len(long_text) + 1
