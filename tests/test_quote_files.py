@@ -16,7 +16,7 @@ from farelab.operators.responses import rejected_responses
 from farelab.sources.catalog import analyze_table, register_external_table
 from farelab.sources.column_stats import distinct_sketch
 from farelab.sources.files import write_csv
-from farelab.sources.quote_files import landed_lines, read_quote_files, unreadable_lines
+from farelab.sources.quote_files import landed_lines, read_quote_files, source_file, unreadable_lines
 from farelab.sources.tables import LYFT_COLUMNS, UBER_COLUMNS
 
 TIME = "2016-04-19 00:23:21"
@@ -44,6 +44,24 @@ def test_uber_files_with_and_without_key(spark, tmp_path):
     assert [r.reason for r in odd] == ["3 fields"]
 
 
+def test_a_file_is_named_by_the_last_three_parts_of_its_path(spark):
+    deep = "/".join(["file://", *["folder-" * 20] * 20])
+    names = {
+        f"{deep}/uber/2016-04-19/a%20b.csv": "uber/2016-04-19/a%20b.csv",
+        f"{deep}/day/src_file=uber%252Fd%252Fa.csv/part-0.csv": "uber/d/a.csv",
+        "uber/d/a.csv": "uber/d/a.csv",
+        "s3://bucket/a.csv": "",
+        "d/a.csv": "",
+        "": "",
+        None: None,
+    }
+    paths = spark.createDataFrame([(p,) for p in names], "path string")
+    named = paths.select("path", source_file(F.col("path")).alias("name"))
+    assert {r.path: r.name for r in named.collect()} == names
+    # No pattern is tried at each character of a long path.
+    assert "regexp_extract(substring_index(" in named._jdf.queryExecution().analyzed().toString()
+
+
 def test_lyft_files_of_all_four_layouts(spark, tmp_path):
     nine = f"lyft,Lyft,USD,900,1100,600,3.5,25%,{TIME}"
     ten = f"lyft,Lyft,USD,900,1100,600,3.5,token,25%,{TIME}"
