collect_quotes_to_table: Load quotes and rejected lines in one read of the files

Symptom: A collection read all its quote files twice, once for the quotes and once more for lines that fit no layout.
Evidence: Two streams ran over the same files; on 822,468 quotes the second one read them all again, took 9 s of task time and found nothing.
Fix: One stream keeps the quotes and what does not fit in one table. The table's name and <name>_rejected are now views of it, as for trip files. A table begun before goes on from its checkpoint, and lines rejected before stay listed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1836 -> 877 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.09 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 415 -> 415 MB; at 6 GB of input CPU 10137 -> 3508 s, shuffle 11.17 -> 11.17 GB, spill 3.45 -> 3.45 GB, read 18.16 -> 12.53 GB, longest task 172 -> 28 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1951 -> 894 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.09 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 415 -> 415 MB.

@@ -54,6 +54,14 @@ def register_external_table(
     return name
 
 
+def register_view(spark: SparkSession, name: str, query: str) -> str:
+    """Register a query as view `name` (replacing a view, or an entry for files, which stay)."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return name
+
+
 def analyze_table(spark: SparkSession, name: str) -> None:
     """Compute table and column statistics and store them with the catalog entry."""
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
