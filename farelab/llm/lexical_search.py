op12_lexical_search: Count only the terms that are searched for

Symptom: Indexing the documents took more Python time than splitting their texts into terms needs.
Evidence: On 256,410 documents the indexing stage used 61 s of task time. Each term was found by a pattern and counted by its text, though only terms of the items are kept, and those were then copied one by one.
Fix: Turn everything between terms into spaces, split there, and count terms by their numbers; all others share one count, which a document's length needs.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 333 -> 276 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.65 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1768 -> 1266 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.49 GB, longest task 75 -> 49 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 317 -> 270 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -8,10 +8,10 @@ item's best documents over all blocks are its result.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -24,19 +24,21 @@ from farelab.llm.term_grid import TermGrid
 #: Items that are searched for together, and entries and documents of a block.
 ITEMS_AT_ONCE, BLOCK_ENTRIES, BLOCK_DOCS = 2000, 1 << 20, 1 << 16
 _PIECE_BYTES = 1 << 20
-#: Digits, letters, and everything outside ASCII, in UTF-8 with A-Z lower-cased.
-_TERM, _GAP = re.compile(rb"[0-9a-z\x80-\xff]+"), re.compile(rb"[^0-9a-z\x80-\xff]")
+#: What each byte of a UTF-8 text becomes: digits, letters in lower case and all outside ASCII stay, the rest are gaps.
+_IN_TERMS = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
+_TERMS_AND_GAPS = bytes(b if b in _IN_TERMS else ord(" ") for b in bytes(range(256)).lower())
 
 _BLOCK = "doc_ids binary, lengths binary, terms binary, documents binary, times binary"
 
 
-def count_terms(text: str | None) -> Counter:
-    """How often each term is in a text."""
-    data, found, at = (text or "").encode("utf-8", "replace").lower(), Counter(), 0
+def count_terms(text: str | None, numbers: dict[bytes, int] | None = None) -> Counter:
+    """How often each term is in a text; given `numbers`, how often each number's term is, and at None all others."""
+    data, found, at = (text or "").encode("utf-8", "replace").translate(_TERMS_AND_GAPS), Counter(), 0
     while at < len(data):
-        gap = _GAP.search(data, at + _PIECE_BYTES)
-        end = gap.start() if gap else len(data)
-        found.update(_TERM.findall(data, at, end))
+        gap = data.find(b" ", at + _PIECE_BYTES)
+        end = gap if gap >= 0 else len(data)
+        terms = data[at:end].split()
+        found.update(terms if numbers is None else map(numbers.get, terms))
         at = end
     return found
 
@@ -75,13 +77,13 @@ def _indexed(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
         block = _Block()
         for batch in batches:
             for doc_id, has_id, text in batch.itertuples(index=False):
-                found = count_terms(text)
-                for term in found.keys() & numbers.keys():
-                    block.terms.append(numbers[term])
-                    block.documents.append(len(block.ids))
-                    block.times.append(found[term])
-                block.ids.append(doc_id if has_id else None)
+                found = count_terms(text, numbers)
                 block.lengths.append(found.total())
+                found.pop(None, None)
+                block.terms.extend(found.keys())
+                block.documents.extend(repeat(len(block.ids), len(found)))
+                block.times.extend(found.values())
+                block.ids.append(doc_id if has_id else None)
                 if len(block.terms) >= BLOCK_ENTRIES or len(block.ids) >= BLOCK_DOCS:
                     yield block.row()
                     block = _Block()

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from farelab.llm import lexical_search
-from farelab.llm.lexical_search import search_documents
+from farelab.llm.lexical_search import count_terms, search_documents
 from farelab.llm.term_grid import TermGrid
 
 TERM = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
@@ -38,6 +38,19 @@ def expected(docs: list, items: list, top: int) -> set:
     return best
 
 
+@pytest.mark.parametrize("piece", [1 << 20, 3])
+def test_terms_are_counted_by_their_numbers(monkeypatch, piece):
+    monkeypatch.setattr(lexical_search, "_PIECE_BYTES", piece)
+    every = "".join(map(chr, range(0x250)))
+    for text in (every, "a A\x00b\x1fa\x85c\xa0d\u2003e", "The naïve THE, the_ÉTÉ x1", " ", "", None):
+        found = {t.encode(): n for t, n in terms(text).items()}
+        assert count_terms(text) == found
+        numbers = {t: i for i, t in enumerate(sorted(found)[::2])} | {b"unseen": 99}
+        known = {i: found[t] for t, i in numbers.items() if t in found}
+        rest = sum(found.values()) - sum(known.values())
+        assert count_terms(text, numbers) == known | ({None: rest} if rest else {})
+
+
 def test_grid_finds_the_best_sums():
     rng = np.random.default_rng(5)
     for rows, columns in ((1, 1), (5, 700), (300, 40)):
