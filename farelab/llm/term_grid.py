op12_lexical_search: Look up a square's quarters in one step

Symptom: Searching the indexed documents was the longest part of the query.
Evidence: On 256,410 documents the search stage used 86 s of task time. A profile of one block put nearly all of it into opening ranges of the grid, where each quarter's place was worked out from a bit set, an offset and two corrections.
Fix: Keep the place of each quarter with its square; quarters without a cell lead to one empty square of weight 0. The grid takes as much memory as before (45 MB for 745,843 cells, 56 MB at most while it is built, 57 MB before).
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 333 -> 276 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.65 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1768 -> 1266 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.49 GB, longest task 75 -> 49 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 317 -> 270 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -18,17 +18,14 @@ import numpy as np
 
 #: Ranges of documents that are opened together.
 _AT_ONCE = 128
-#: For each set of quarters that a square has: which one among them each quarter is, or -1.
-_PLACE = np.array([[(m & ((1 << q) - 1)).bit_count() if m >> q & 1 else -1 for q in range(4)] for m in range(16)])
 
 
 @dataclass
 class Level:
-    """The squares of one size."""
+    """The squares of one size, and behind them an empty one."""
 
-    quarters: np.ndarray  #: which of its quarters each square has, one bit for each
-    first: np.ndarray  #: where its first quarter is among the squares of the next level
-    peaks: np.ndarray  #: the largest weight in each square of the next level
+    quarters: np.ndarray  #: four for each square: where they are on the next level, at its empty square if they have no cell
+    peaks: np.ndarray  #: the largest weight in each square of the next level, and 0 for the empty one
 
 
 def _spread(numbers: np.ndarray, bits: int) -> np.ndarray:
@@ -46,12 +43,16 @@ class TermGrid:
         self.depth = max(1, int(max(terms.max(initial=0), documents.max(initial=0))).bit_length())
         code = _spread(terms, self.depth) << 1 | _spread(documents, self.depth)
         order = np.argsort(code)
-        code, peaks = code[order], weights[order]
+        code, peaks = code[order], np.append(weights[order], 0)
+        del order
         self.levels: list[Level] = []
         for _ in range(self.depth if len(code) else 0):
-            first = np.flatnonzero(np.diff(code >> 2, prepend=-1))
-            self.levels.insert(0, Level(np.bitwise_or.reduceat(1 << (code & 3), first), first, peaks))
-            code, peaks = code[first] >> 2, np.maximum.reduceat(peaks, first)
+            starts = np.diff(code >> 2, prepend=-1) != 0
+            first = np.flatnonzero(starts)
+            quarters = np.full(4 * len(first) + 4, len(code), dtype=np.int32)
+            quarters[4 * np.cumsum(starts) - 4 + (code & 3)] = np.arange(len(code), dtype=np.int32)
+            self.levels.insert(0, Level(quarters, peaks))
+            code, peaks = code[first] >> 2, np.append(np.maximum.reduceat(peaks, first), 0)
 
     def best(self, terms: np.ndarray, factors: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
         """The documents with the `top` highest sums of factor * weight over the terms, and these sums.
@@ -72,15 +73,10 @@ class TermGrid:
             if len(scores) == top and -bound < scores[-1]:
                 break
             level, below = self.levels[depth], self.depth - depth - 1
-            half = (terms >> below & 1) << 1
-            quarters, first = level.quarters[squares], level.first[squares]
-            opened = []
-            for side in (0, 1):
-                place = _PLACE[quarters, half + side]
-                opened.append(np.where((place >= 0) & (squares >= 0), first + place, -1))
-            squares = np.concatenate(opened)
+            half = 4 * squares + ((terms >> below & 1) << 1)
+            squares = level.quarters[np.concatenate([half, half + 1])]
             ranges = np.concatenate([2 * ranges, 2 * ranges + 1])
-            bounds = np.where(squares >= 0, level.peaks[squares], 0) @ factors
+            bounds = level.peaks[squares] @ factors
             open_ = bounds > 0
             if len(scores) == top:
                 open_ &= (bounds > scores[-1]) | ((bounds == scores[-1]) & (ranges << below < documents[-1]))

@@ -66,6 +66,12 @@ def test_grid_finds_the_best_sums():
             assert [*zip(best, scores)] == [(i, sums[i]) for i in order if sums[i] > 0]
 
 
+def test_quarters_without_a_cell_lead_to_an_empty_square():
+    outer, inner = TermGrid(np.array([1, 3]), np.array([0, 2]), np.array([5, 7])).levels
+    assert outer.quarters.tolist() == [0, 2, 2, 1, 2, 2, 2, 2] and outer.peaks.tolist() == [5, 7, 0]
+    assert inner.quarters.tolist() == [2, 2, 0, 2, 2, 2, 1, 2, 2, 2, 2, 2] and inner.peaks.tolist() == [5, 7, 0]
+
+
 @pytest.mark.parametrize("block", [1 << 16, 7])
 def test_search_matches_scoring_all(spark, monkeypatch, block):
     monkeypatch.setattr(lexical_search, "BLOCK_DOCS", block)
