collect_quotes_to_table: Read the services' answers once, while they are written

Symptom: Turning the answers into quote files took far more CPU time than their size asks for.
Evidence: On 156,348 answers the Uber step alone used 15 s of task time and the list of unanswered requests 7 s. The plan parsed each answer's JSON text several times, in filters and again for the result, and once more for the unanswered requests.
Fix: A collection keeps the lists of quotes beside the answers when it writes them; later steps use these. Answers that an earlier run wrote without lists are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1836 -> 877 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.09 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 415 -> 415 MB; at 6 GB of input CPU 10137 -> 3508 s, shuffle 11.17 -> 11.17 GB, spill 3.45 -> 3.45 GB, read 18.16 -> 12.53 GB, longest task 172 -> 28 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1951 -> 894 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.09 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 415 -> 415 MB.

@@ -43,6 +43,7 @@ def fetch_upcoming_quotes(
     refresh: Callable[[str], None] | None = None,
     context: DataFrame | None = None,
     folder: str | None = None,
+    keep_items: bool = False,
 ) -> DataFrame:
     """Call the services for every request still ahead of `as_of`.
 
@@ -50,7 +51,9 @@ def fetch_upcoming_quotes(
     (request_id, provider), adds per-call columns handed to `fetch`. The
     answers and failures are written once and read back, so using the result
     twice never calls the services twice. They go to a fresh folder, or to
-    `folder`; if that has them already, no service is called.
+    `folder`; if that has them already, no service is called. `keep_items`
+    writes the lists of quotes beside the answers, for callers that need them
+    more than once.
     """
     folder = folder or fresh_dir(spark, data_dir, "fetched-quotes")
 
@@ -61,7 +64,8 @@ def fetch_upcoming_quotes(
         if context is not None:
             routed = routed.join(context, ["request_id", "provider"], "left")
             extra = tuple(c for c in context.columns if c not in ("request_id", "provider"))
-        fetch_quotes(routed, fetch, attempts, min_interval, refresh, extra, is_whole_answer).write.parquet(path)
+        answers = fetch_quotes(routed, fetch, attempts, min_interval, refresh, extra, is_whole_answer)
+        (with_items(answers) if keep_items else answers).write.parquet(path)
 
     return spark.read.parquet(written_once(spark, folder, call))
 
@@ -85,7 +89,7 @@ def collect_quotes_to_table(
     `fetch_upcoming_quotes`.
     """
     root = root or fresh_dir(spark, data_dir, "quote-collections")
-    answers = fetch_upcoming_quotes(spark, data_dir, fetch, as_of, folder=f"{root}/answers", **calls)
+    answers = fetch_upcoming_quotes(spark, data_dir, fetch, as_of, folder=f"{root}/answers", keep_items=True, **calls)
     valid = valid_requests(spark, data_dir)
     inboxes = {}
     for provider in req.chosen_providers(calls.get("providers")):

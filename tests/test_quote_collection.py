@@ -10,7 +10,9 @@ import pytest
 from pyspark import TaskContext
 
 from farelab.operators.fetch import fetch_quotes
-from farelab.plans.fetching import collect_quotes_to_table
+from farelab.operators.responses import quotes_from_answers
+from farelab.plans.fetching import collect_quotes_to_table, fetch_upcoming_quotes
+from farelab.plans.responses import valid_requests
 from farelab.sources.catalog import table_name
 from farelab.sources.files import LYFT_FILE_SCHEMA, write_csv
 from farelab.sources.quote_files import read_quote_files
@@ -58,6 +60,15 @@ def test_values_survive_and_a_second_run_adds_nothing(spark, tmp_path):
 
     again = collect_quotes_to_table(spark, data, no_call, root=f"{tmp_path}/run").collect()
     assert sorted(map(tuple, again), key=repr) == sorted(expected, key=repr)
+    # The lists of quotes were read from the answers when these were written, and no later step reads them again.
+    kept = spark.read.parquet(f"{tmp_path}/run/answers/*")
+    assert {(r.request_id, r.n) for r in kept.selectExpr("request_id", "cardinality(items) AS n").collect()} == {(1, len(NAMES)), (2, 0), (3, None), (4, 1)}
+    plan = quotes_from_answers(kept, valid_requests(spark, data), "2016-04-18 12:00:00", "uber")._jdf.queryExecution()
+    assert "prices" not in plan.optimizedPlan().toString()
+    # Answers that were written without their lists do as well.
+    fetch_upcoming_quotes(spark, data, answers({}), folder=f"{tmp_path}/begun/answers")
+    later = collect_quotes_to_table(spark, data, no_call, root=f"{tmp_path}/begun").collect()
+    assert sorted(map(tuple, later), key=repr) == sorted(expected, key=repr)
 
 
 def test_ten_fields_with_an_empty_ride_type_have_no_key(spark, tmp_path):
