op12_lexical_search: Answer all items of a block in one table

Symptom: Every block of documents handed over a small table for each item, and kept its grid while the next block's was built.
Evidence: 32 blocks gave 6,400 tables of at most 20 rows. Making and converting one takes about 0.9 ms outside Spark, and the search stage used 67 s of task time.
Fix: A block returns one table for all items, from a function whose grid is freed when it ends.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 333 -> 276 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.65 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1768 -> 1266 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.49 GB, longest task 75 -> 49 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 317 -> 270 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -110,6 +110,23 @@ def _statistics(blocks: DataFrame, terms: int) -> tuple[int, int, np.ndarray]:
     return found.get(-1, 0), found.get(-2, 0), np.array([found.get(t, 0) for t in range(terms)])
 
 
+def _search_block(block, queries: list[tuple], documents: int, all_terms: int, top: int) -> pd.DataFrame:
+    """A block's best documents for all items, whose terms and these terms' weights `queries` holds."""
+    lengths = np.frombuffer(block.lengths, dtype="<i8").tolist()
+    long = np.array([75 + 25 * n * documents // max(1, all_terms) for n in lengths], dtype=np.int64)
+    terms, at, times = (
+        np.frombuffer(x, dtype=t).astype(np.int64)
+        for x, t in ((block.terms, "<i4"), (block.documents, "<i4"), (block.times, "<i4"))
+    )
+    grid = TermGrid(terms, at, 1_000_000_000 * times // (1000 * times + 12 * long[at]))
+    ids = np.frombuffer(block.doc_ids, dtype="<i8")
+    ids, no_id = np.append(ids, np.zeros(len(lengths) - len(ids), dtype="<i8")), np.arange(len(lengths)) >= len(ids)
+    best, scores = zip(*(grid.best(own, factors, top) for own, factors in queries))
+    item, best = np.repeat(np.arange(len(queries)), [len(b) for b in best]), np.concatenate(best)
+    doc_ids = pd.arrays.IntegerArray(ids[best], no_id[best])
+    return pd.DataFrame({"item": item, "doc_id": doc_ids, "score": np.concatenate(scores)})
+
+
 def _search_some(docs: DataFrame, items: list[tuple], top: int) -> DataFrame:
     """The best documents for the items at hand, given as (item_id, text)."""
     wanted = [count_terms(text) for _, text in items]
@@ -124,19 +141,8 @@ def _search_some(docs: DataFrame, items: list[tuple], top: int) -> DataFrame:
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                lengths = np.frombuffer(row.lengths, dtype="<i8").tolist()
-                long = np.array([75 + 25 * n * documents // max(1, all_terms) for n in lengths], dtype=np.int64)
-                terms, at, times = (
-                    np.frombuffer(x, dtype=t).astype(np.int64)
-                    for x, t in ((row.terms, "<i4"), (row.documents, "<i4"), (row.times, "<i4"))
-                )
-                grid = TermGrid(terms, at, 1_000_000_000 * times // (1000 * times + 12 * long[at]))
-                ids = np.frombuffer(row.doc_ids, dtype="<i8")
-                ids, no_id = np.append(ids, np.zeros(len(lengths) - len(ids), dtype="<i8")), np.arange(len(lengths)) >= len(ids)
-                for item, (own, factors) in enumerate(queries):
-                    best, scores = grid.best(own, factors, top)
-                    yield pd.DataFrame({"item": item, "doc_id": pd.arrays.IntegerArray(ids[best], no_id[best]), "score": scores})
+            for block in batch.itertuples(index=False):
+                yield _search_block(block, queries, documents, all_terms, top)
 
     found = blocks.mapInPandas(search, "item int, doc_id long, score long")
     order = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from farelab.llm import lexical_search
@@ -72,6 +73,14 @@ def test_quarters_without_a_cell_lead_to_an_empty_square():
     assert inner.quarters.tolist() == [2, 2, 0, 2, 2, 2, 1, 2, 2, 2, 2, 2] and inner.peaks.tolist() == [5, 7, 0]
 
 
+def test_a_block_answers_all_items_in_one_table():
+    block = lexical_search._Block(ids=[7, None], lengths=[2, 1], terms=[0, 1, 0], documents=[0, 0, 1], times=[1, 1, 1])
+    queries = [(np.array(own, dtype=np.int64), np.ones(len(own), dtype=np.int64)) for own in ([0], [], [1], [2])]
+    (row,) = block.row().itertuples(index=False)
+    found = lexical_search._search_block(row, queries, 2, 3, 5)
+    assert found["item"].tolist() == [0, 0, 2] and found["doc_id"].tolist() == [pd.NA, 7, 7]
+
+
 @pytest.mark.parametrize("block", [1 << 16, 7])
 def test_search_matches_scoring_all(spark, monkeypatch, block):
     monkeypatch.setattr(lexical_search, "BLOCK_DOCS", block)
